@@ -79,6 +79,16 @@ def _latest_from(typed_with_order: DataFrame) -> DataFrame:
             .select(KEY, *[F.col(f"_w.{c}").alias(c) for c in rest]))
 
 
+def latest_raw(raw_rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """One raw (untyped) row per carrier: the greatest stripped ``mcs150_date`` text."""
+    wanted = [c for c in _with_key(columns) if c in raw_rows.columns] if columns is not None else [
+        c for c in raw_rows.columns]
+    if KEY not in wanted:
+        wanted = [KEY, *wanted]
+    rows = raw_rows.select(py_strip("mcs150_date").alias("_ord"), *wanted)
+    return _latest_from(rows)
+
+
 def carriers_from_census(raw: DataFrame, states: Iterable[str] = COVERED_STATES,
                          columns: Iterable[str] | None = None) -> DataFrame:
     """Typed carriers table from one census pull: active, named, one row per carrier."""
