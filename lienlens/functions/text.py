@@ -1,8 +1,9 @@
 """Text cleaning expressions, all JVM-side column functions.
 
 "Strip" follows Python's ``str.strip``: Unicode whitespace (tabs and no-break
-spaces included) plus the four ASCII separator controls. Spark's ``trim``
-only removes spaces, so a regular expression with the Unicode flag is used.
+spaces included) plus the four ASCII separator controls. Spark's one-argument
+``trim`` only removes spaces, so ``btrim`` is given the whole set; it is a
+plain character scan, far cheaper than a regular expression on wide rows.
 """
 
 from __future__ import annotations
@@ -10,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters Python's str.isspace() accepts: Java's Unicode \s plus \x1c-\x1f.
+# The characters Python's str.isspace() accepts, in code-point order.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
+# The same set as a regular-expression class: Java's Unicode \s plus \x1c-\x1f.
 _SPACE = r"[\s\x1c-\x1f]"
-_STRIP_RE = rf"(?U)^{_SPACE}+|{_SPACE}+$"
 _SPACE_RUN_RE = rf"(?U){_SPACE}+"
 
 
@@ -22,7 +26,7 @@ def _col(c: str | Column) -> Column:
 
 def py_strip(c: str | Column) -> Column:
     """Remove leading and trailing whitespace the way Python's strip does."""
-    return F.regexp_replace(_col(c), _STRIP_RE, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c: str | Column) -> Column:
