@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lienlens.functions.dates import mdy_to_date
 from lienlens.functions.numbers import fleet_units
 from lienlens.functions.priority import (
-    LEGACY_RANK, MASTER_ERROR, NO_DATA, is_active, legacy_rank, priority_rank,
+    MASTER_ERROR, NO_DATA, is_active, legacy_rank, priority_rank,
 )
 from lienlens.functions.text import py_strip
 from lienlens.schema import CARRIER_COLUMNS, MASTER_EXTRA_COLUMNS
@@ -181,45 +181,69 @@ def with_live_days(master: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame
     return master.withColumn("days", live_days(as_of))
 
 
-def build_master_legacy(carriers_display: DataFrame, log: DataFrame, filings: DataFrame) -> DataFrame:
-    """Legacy 27-column master over display values.
+# Column order of the legacy master.
+LEGACY_COLUMNS = [
+    "alert_priority", "phy_state", "dot_number", "legal_name", "dba_name",
+    "classdef", "carrier_operation", "phone", "cell_phone", "email_address",
+    "company_officer_1", "phy_city", "phy_street", "phy_zip", "power_units",
+    "truck_units", "fleetsize", "total_drivers", "safety_rating", "mcs150_date",
+    "ucc_found", "ucc_number", "date_filed", "expires_date",
+    "secured_party", "days_to_expiry", "notes",
+]
+LEGACY_COVERED: tuple[str, ...] = ("FL",)
+
+
+def build_master_legacy(display: DataFrame, log: DataFrame, filings: DataFrame,
+                        covered: Iterable[str] = LEGACY_COVERED) -> DataFrame:
+    """Legacy 27-column master over display values (all text but ``days_to_expiry``).
 
-    The representative is the first filed lien (else the first); lien columns
-    are blank unless the lookup found liens; rank puts P2a second and Error,
-    no-data last.
+    The representative is the first lien whose raw status lower-cases to
+    'filed', else the first lien (by id); lien columns are blank unless the
+    lookup found liens; ``prio_rank`` is the legacy rank (P2a second, Error
+    and no-data last). ``display`` holds the carrier display columns by name.
     """
     m = matched(filings)
-    not_filed = F.coalesce(_status() != "filed", F.lit(True))
+    raw_status = F.lower(F.coalesce(F.col("filing_status"), F.lit("")))
+    fields = ["alert_priority", "ucc_number", "date_filed", "expires_date", "secured_party",
+              "days_to_expiry"]
     rep = m.groupBy(KEY).agg(
-        F.min(F.struct(not_filed.alias("nf"), F.col("id"),
-                       *[F.col(c) for c in REP_FIELDS if c != "id"])).alias("r"),
-        F.count(F.lit(1)).cast("int").alias("n_filings"))
-    lg = log.select(KEY, F.col("status").alias("log_status"), F.col("scraped_at").alias("log_at"))
-    j = carriers_display.join(lg, KEY, "left").join(rep, KEY, "left")
-    found = (F.col("log_status") == "found") & F.col("r").isNotNull()
-    pr = (F.when(F.col("log_status") == "error", F.lit(MASTER_ERROR))
-          .when(F.col("log_status") == "not_found", F.lit("P1"))
-          .when(found, F.coalesce(F.when(F.col("r.alert_priority") != "", F.col("r.alert_priority")),
-                                  F.lit("P4")))
-          .when(F.col("log_status") == "found", F.lit(MASTER_ERROR))
-          .otherwise(F.lit(NO_DATA)))
+        F.min(F.struct((raw_status != "filed").alias("nf"), F.col("id"),
+                       *[F.col(c) for c in fields])).alias("r"),
+        F.count(F.lit(1)).cast("int").alias("n"),
+        F.count_if(raw_status == "filed").cast("int").alias("n_filed"),
+        F.count_if(raw_status == "lapsed").cast("int").alias("n_lapsed"))
+    lg = log.select(KEY, F.col("status").alias("_st"), F.col("error_msg").alias("_err"))
+    j = display.join(lg, KEY, "left").join(rep, KEY, "left")
+    st, state = F.col("_st"), F.coalesce(F.col("phy_state"), F.lit(""))
+    err, nf = st == "error", st == "not_found"
+    looked, has = st.isNotNull(), F.col("r").isNotNull()
+    found = looked & ~err & ~nf & has
 
     def lien(field: str) -> Column:
-        return F.when(found, F.coalesce(F.col(f"r.{field}").cast("string"), F.lit(""))).otherwise(F.lit(""))
-
-    return j.select(
-        "*",
-        pr.alias("Prioridad"),
-        legacy_rank(pr).alias("rank_legacy"),
-        lien("ucc_number").alias("UCC Number"),
-        lien("date_filed").alias("Fecha Filing"),
-        lien("expires_date").alias("Vence"),
-        lien("days_to_expiry").alias("Días para vencer"),
-        lien("secured_party").alias("Secured Party"),
-        lien("filing_status").alias("Estado UCC"),
-        F.when(found, F.col("n_filings")).otherwise(F.lit(0)).alias("N Filings"),
-        F.coalesce(F.col("log_at"), F.lit("")).alias("Scrapeado"),
-    ).drop("log_status", "log_at", "r", "n_filings")
-
-
-LEGACY_RANKS = LEGACY_RANK
+        return F.when(found, F.coalesce(F.col(f"r.{field}"), F.lit(""))).otherwise(F.lit(""))
+
+    priority = (F.when(err, F.lit(MASTER_ERROR)).when(nf, F.lit("P1"))
+                .when(found, F.coalesce(F.when(F.col("r.alert_priority") != "",
+                                               F.col("r.alert_priority")), F.lit("P4")))
+                .when(looked, F.lit(MASTER_ERROR)).otherwise(F.lit(NO_DATA)))
+    ucc_found = (F.when(err, F.lit(MASTER_ERROR)).when(nf, F.lit("No")).when(found, F.lit("Sí"))
+                 .when(looked, F.lit(MASTER_ERROR))
+                 .when(state != "", F.format_string(NO_DATA + " (%s)", state))
+                 .otherwise(F.lit(NO_DATA)))
+    notes = (F.when(err, F.coalesce(F.substring("_err", 1, NOTES_ERROR_CHARS), F.lit("")))
+             .when(nf, F.lit(""))
+             .when(found & (F.col("n") > 1),
+                   F.format_string("%d filings (%d filed, %d lapsed)", "n", "n_filed", "n_lapsed"))
+             .when(found, F.lit(""))
+             .when(looked, F.lit("found sin filings en ucc_filings"))
+             .when(state.isin(*list(covered)), F.lit(""))
+             .otherwise(F.format_string("%s sin scraper UCC", state)))
+    values = {
+        "alert_priority": priority, "ucc_found": ucc_found, "notes": notes,
+        "ucc_number": lien("ucc_number"), "date_filed": lien("date_filed"),
+        "expires_date": lien("expires_date"), "secured_party": lien("secured_party"),
+        "days_to_expiry": F.when(found, F.col("r.days_to_expiry")).cast("int"),
+        "phy_state": state, "dot_number": F.coalesce(F.col(KEY), F.lit("")),
+    }
+    cols = [values.get(c, F.coalesce(F.col(c), F.lit(""))).alias(c) for c in LEGACY_COLUMNS]
+    return j.select(*cols, legacy_rank(priority).alias("prio_rank"))

@@ -73,3 +73,41 @@ def days_to_expiry(spark: SparkSession, base_dir: str) -> DataFrame:
     f = om.matched(tables.ucc_filings(spark, base_dir))
     return f.select("id", F.date_diff(expiry_to_date("expires_date", "state_registry"),
                                       utc_date_of("scraped_at")).cast("int").alias("days"))
+
+
+# ------------------------------------------------------------------ legacy master
+
+
+def legacy_display(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Carrier display values under carrier column names (what the per-state export holds)."""
+    from lienlens.plans.census import EXPORT_HEADER_MAP, carriers_display_frame
+    disp = carriers_display_frame(tables.census_raw(spark, base_dir))
+    return disp.select(*[F.col(f"`{h}`").alias(c) for h, c in EXPORT_HEADER_MAP.items()])
+
+
+def master_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 27-column legacy master with its legacy rank."""
+    return om.build_master_legacy(legacy_display(spark, base_dir), tables.scrape_log(spark, base_dir),
+                                  tables.ucc_filings(spark, base_dir))
+
+
+LEGACY_EXPORT_ORDER = ["prio_rank", "phy_state", "legal_name", "dot_number"]
+
+
+def master_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the legacy master as header CSV ordered by legacy rank, state and name.
+
+    Rows are range-partitioned on the sort key and sorted within each task, so
+    the part files, taken in name order, hold one global order without a
+    single-task sort. Read back, each row carries its file and line position.
+    """
+    root = out_dir or new_work_dir(spark, "master_export")
+    path = os.path.join(root, "master_legacy_csv")
+    legacy = master_legacy(spark, base_dir)
+    order = [F.col(c) for c in LEGACY_EXPORT_ORDER]
+    (legacy.repartitionByRange(*order).sortWithinPartitions(*order)
+     .select(*om.LEGACY_COLUMNS)
+     .write.mode("overwrite").option("header", True).option("escape", '"').csv(path))
+    schema = ", ".join(f"`{c}` string" for c in om.LEGACY_COLUMNS)
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True) \
+        .schema(schema).csv(path)
