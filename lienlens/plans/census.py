@@ -16,7 +16,9 @@ from lienlens.functions.text import (
 )
 from lienlens.operators import census as oc
 from lienlens.operators.ordering import with_position
-from lienlens.plans.common import carriers
+from lienlens.plans.common import (
+    carriers, sql_active_raw, sql_lenient, sql_name, sql_strip, sql_typed, sql_typed_carriers,
+)
 from lienlens.schema import (
     CARRIER_COLUMNS, CARRIER_PREVIEW_COLUMNS, CENSUS_COLUMNS, QUANTITY_COLUMNS,
     RAW_PREVIEW_COLUMNS,
@@ -345,3 +347,151 @@ def class_filter(spark: SparkSession, base_dir: str, value: str = "AUTHORIZED FO
     items = F.split(F.col("classdef"), ";")
     return c.where(F.coalesce(F.exists(items, lambda x: py_strip(x) == value), F.lit(False))).select(
         "dot_number", "legal_name", "classdef")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over the landed tables
+# registered as views under their names; tests compare each job with its own.
+
+
+_RAW_PREVIEW = ", ".join(RAW_PREVIEW_COLUMNS)
+_WATERMARK = "(SELECT last_max_date FROM pull_state)"
+
+
+def _refreshed_carriers_sql() -> str:
+    """Active rows of both pulls; the delta beats the base, then the newest form wins."""
+    rows = (f"SELECT 0 AS _src, * FROM ({sql_active_raw('census_delta')}) "
+            f"UNION ALL BY NAME SELECT 1 AS _src, * FROM ({sql_active_raw('census_raw')})")
+    win = (f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dot_number ORDER BY _src, "
+           f"{sql_strip('mcs150_date')} DESC NULLS LAST) AS _rn FROM ({rows})) WHERE _rn = 1")
+    return f"SELECT {', '.join(sql_typed(c) for c in CARRIER_PREVIEW_COLUMNS)} FROM ({win})"
+
+
+REFRESHED_CARRIERS_SQL = _refreshed_carriers_sql()
+
+NEW_WATERMARK_SQL = f"""
+SELECT coalesce((SELECT max(s) FROM (SELECT {sql_strip('mcs150_date')} AS s FROM census_delta)
+                 WHERE s <> ''), {_WATERMARK}) AS last_max_date,
+       (SELECT count(*) FROM census_delta) AS total_rows
+"""
+
+DELTA_ROW_COUNT_SQL = f"SELECT count(*) AS n FROM census_delta WHERE mcs150_date >= {_WATERMARK}"
+
+ROWS_SINCE_WATERMARK_SQL = (f"SELECT {_RAW_PREVIEW} FROM census_delta "
+                            f"WHERE mcs150_date >= {_WATERMARK}")
+
+MERGED_CENSUS_SQL = f"""
+SELECT {_RAW_PREVIEW} FROM census_raw
+WHERE dot_number NOT IN (SELECT dot_number FROM census_delta)
+UNION ALL SELECT {_RAW_PREVIEW} FROM census_delta
+"""
+
+ACTIVE_RAW_ROWS_SQL = f"SELECT {_RAW_PREVIEW} FROM ({sql_active_raw()})"
+
+TYPED_ROWS_SQL = f"SELECT {', '.join(sql_typed(c) for c in CARRIER_PREVIEW_COLUMNS)} FROM census_raw"
+
+STANDARD_NAMES_SQL = f"SELECT dot_number, legal_name, {sql_name('legal_name')} AS name FROM census_raw"
+
+_DIGITS = "regexp_replace(phone, '[^0-9]', '', 'g')"
+FORMATTED_PHONES_SQL = f"""
+SELECT dot_number, phone,
+  CASE WHEN phone IS NULL THEN ''
+       WHEN length({_DIGITS}) = 10 THEN '(' || {_DIGITS}[1:3] || ') ' || {_DIGITS}[4:6] || '-' || {_DIGITS}[7:10]
+       WHEN length({_DIGITS}) = 11 AND {_DIGITS}[1:1] = '1'
+         THEN '(' || {_DIGITS}[2:4] || ') ' || {_DIGITS}[5:7] || '-' || {_DIGITS}[8:11]
+       ELSE {sql_strip('phone')} END AS phone_fmt
+FROM census_raw
+"""
+
+_FORM = sql_strip("mcs150_date")
+FORMATTED_FORM_DATES_SQL = f"""
+SELECT dot_number, mcs150_date,
+  CASE WHEN mcs150_date IS NULL THEN ''
+       WHEN regexp_full_match({_FORM}, '[0-9]{{8}}')
+         THEN {_FORM}[5:6] || '/' || {_FORM}[7:8] || '/' || {_FORM}[1:4]
+       ELSE {_FORM} END AS mcs150_fmt
+FROM census_raw
+"""
+
+_POWER = sql_strip("power_units")
+QUANTITY_FORMS_SQL = f"""
+SELECT dot_number, power_units, {sql_lenient('power_units')} AS lenient,
+  CASE WHEN regexp_full_match({_POWER}, '[+-]?[0-9]+') THEN TRY_CAST({_POWER} AS BIGINT) END AS strict
+FROM census_raw
+"""
+
+FLEET_UNITS_SQL = f"""
+SELECT dot_number, CASE WHEN p IS NOT NULL AND p <> 0 THEN p WHEN t IS NOT NULL THEN t ELSE 0 END AS units
+FROM (SELECT dot_number, {sql_lenient('power_units')} AS p, {sql_lenient('truck_units')} AS t FROM census_raw)
+"""
+
+MATCH_KEYS_SQL = (f"SELECT dot_number, legal_name, coalesce(trim(regexp_replace(upper(legal_name), "
+                  f"'[^A-Z0-9]+', ' ', 'g')), '') AS match_key FROM census_raw")
+
+RECENT_ROWS_SQL = f"""
+SELECT row_number() OVER (ORDER BY phy_state, mcs150_date DESC NULLS LAST, dot_number, legal_name) AS pos,
+       dot_number, phy_state, legal_name, mcs150_date
+FROM ({sql_active_raw()})
+"""
+
+WIDENED_ROWS_SQL = f"""
+SELECT dot_number, legal_name, dba_name, phy_state, power_units, mcs150_date, status_code,
+       NULL::VARCHAR AS add_date, NULL::VARCHAR AS crgo_genfreight, NULL::VARCHAR AS docket3_status_code
+FROM census_raw
+UNION ALL SELECT {_RAW_PREVIEW} FROM census_raw
+"""
+
+
+def _fill_rates_sql() -> str:
+    quantities = set(QUANTITY_COLUMNS)
+    parts = []
+    for c in CARRIER_COLUMNS:
+        cond = f"{c} IS NOT NULL" if c in quantities else f"coalesce({c} <> '', false)"
+        parts.append(f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {cond}) AS filled, "
+                     f"count(*) AS total FROM c")
+    return (f"WITH c AS ({sql_typed_carriers(CARRIER_COLUMNS)}) "
+            f"SELECT \"column\", filled, total, CASE WHEN total = 0 THEN 0.0 ELSE "
+            f"round_even(CAST(100 * filled AS DECIMAL(38, 10)) / total, 1)::DOUBLE END AS pct "
+            f"FROM ({' UNION ALL '.join(parts)})")
+
+
+FILL_RATES_SQL = _fill_rates_sql()
+
+STATE_COUNTS_SQL = (f"SELECT phy_state, count(*) AS n FROM ({sql_typed_carriers(['dot_number', 'phy_state'])}) "
+                    f"GROUP BY phy_state")
+
+STATE_SUMMARY_SQL = f"""
+WITH s(state, ord) AS (VALUES ('FL', 0), ('CA', 1), ('NC', 2), ('TX', 3)),
+cnt AS ({STATE_COUNTS_SQL}),
+per AS (SELECT state, coalesce(n, 0) AS n FROM s LEFT JOIN cnt ON cnt.phy_state = s.state),
+tot AS (SELECT sum(n) AS t FROM per)
+SELECT state, n, CASE WHEN t = 0 THEN 0.0
+                      ELSE round_even(CAST(100 * n AS DECIMAL(38, 10)) / t, 1)::DOUBLE END AS pct
+FROM per, tot
+UNION ALL SELECT 'TOTAL', t, CASE WHEN t > 0 THEN 100.0 ELSE 0.0 END FROM tot
+"""
+
+CARRIER_SEARCH_SQL = f"""
+WITH m AS (
+  SELECT dot_number, legal_name, phy_city FROM ({sql_typed_carriers(['dot_number', 'legal_name', 'phy_city'])})
+  WHERE contains(upper({sql_strip('legal_name')}), 'TRUCK') OR starts_with(dot_number, 'TRUCK')
+     OR starts_with(lower(phy_city), 'truck'))
+SELECT *, (SELECT count(*) FROM m) AS hits FROM m
+"""
+
+CLASS_FILTER_SQL = f"""
+SELECT dot_number, legal_name, classdef
+FROM ({sql_typed_carriers(['dot_number', 'legal_name', 'classdef'])})
+WHERE coalesce(list_contains(list_transform(string_split(classdef, ';'), lambda x: {sql_strip('x')}),
+                             'AUTHORIZED FOR HIRE'), false)
+"""
+
+INSERT_MISSING_SQL = f"""
+WITH base AS ({sql_typed_carriers(['dot_number', 'legal_name', 'phy_state'])}),
+named AS (
+  SELECT dot_number, arg_max(legal_name_searched, (scraped_at, legal_name_searched, state_registry)) AS legal_name,
+         arg_max(state_registry, (scraped_at, legal_name_searched, state_registry)) AS phy_state
+  FROM registry_responses GROUP BY dot_number)
+SELECT dot_number, legal_name, phy_state FROM base
+UNION ALL SELECT * FROM named WHERE dot_number NOT IN (SELECT dot_number FROM base)
+"""

@@ -79,6 +79,23 @@ def sql_latest(rows_sql: str) -> str:
             f"ORDER BY {sql_strip('mcs150_date')} DESC NULLS LAST) AS _rn FROM ({rows_sql})) WHERE _rn = 1")
 
 
+def sql_typed(column: str) -> str:
+    """Typing rule of one carrier column over raw text, aliased to its name."""
+    from lienlens.schema import QUANTITY_COLUMNS
+    if column in QUANTITY_COLUMNS:
+        return f"{sql_lenient(column)} AS {column}"
+    if column == "legal_name":
+        return f"{sql_name(column)} AS {column}"
+    return f"{sql_text(column)} AS {column}"
+
+
+def sql_typed_carriers(columns: list[str], states: tuple[str, ...] = ("FL", "CA", "NC"),
+                       table: str = "census_raw") -> str:
+    """Active named carriers of ``table``, newest form per carrier, typed."""
+    latest = sql_latest(sql_active_raw(table, states))
+    return f"SELECT {', '.join(sql_typed(c) for c in columns)} FROM ({latest})"
+
+
 def sql_carriers(states: tuple[str, ...] = ("FL", "CA", "NC")) -> str:
     """Typed carriers (the columns the reference statements use)."""
     latest = sql_latest(sql_active_raw("census_raw", states))
