@@ -489,8 +489,8 @@ WHERE coalesce(list_contains(list_transform(string_split(classdef, ';'), lambda
 INSERT_MISSING_SQL = f"""
 WITH base AS ({sql_typed_carriers(['dot_number', 'legal_name', 'phy_state'])}),
 named AS (
-  SELECT dot_number, arg_max(legal_name_searched, (scraped_at, legal_name_searched, state_registry)) AS legal_name,
-         arg_max(state_registry, (scraped_at, legal_name_searched, state_registry)) AS phy_state
+  SELECT dot_number, arg_max_null(legal_name_searched, (scraped_at, legal_name_searched, state_registry)) AS legal_name,
+         arg_max_null(state_registry, (scraped_at, legal_name_searched, state_registry)) AS phy_state
   FROM registry_responses GROUP BY dot_number)
 SELECT dot_number, legal_name, phy_state FROM base
 UNION ALL SELECT * FROM named WHERE dot_number NOT IN (SELECT dot_number FROM base)

@@ -19,7 +19,7 @@ from lienlens.functions.priority import P2C_MAX_DAYS
 from lienlens.functions.text import is_blank, py_strip
 from lienlens.operators.master import AS_OF
 from lienlens.operators.ordering import with_position
-from lienlens.plans.common import master
+from lienlens.plans.common import MASTER_ROWS_SQL, master, sql_strip
 
 DEFAULT_CARGO = ("crgo_genfreight", "crgo_produce", "crgo_coldfood")
 
@@ -164,3 +164,74 @@ def dirty_data_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.coalesce(F.col("prior_revoke_flag") == "Y", F.lit(False))).alias("revoked"),
         F.count(F.lit(1)).alias("total"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the lead lists (as of 2027-01-01, default parameters).
+
+CALL_LIST_SQL = f"""
+SELECT row_number() OVER (ORDER BY prio_rank, expires_date_iso NULLS LAST, legal_name, dot_number) AS pos,
+       dot_number, priority, expires_date_iso, legal_name
+FROM ({MASTER_ROWS_SQL}) WHERE prio_rank < 9
+"""
+
+EXPIRING_LIENS_SQL = (f"SELECT dot_number, priority, days FROM ({MASTER_ROWS_SQL}) "
+                      f"WHERE priority IN ('P2b', 'P2c') AND days BETWEEN 0 AND {P2C_MAX_DAYS}")
+
+CARGO_LEADS_SQL = f"""
+SELECT dot_number, legal_name FROM ({MASTER_ROWS_SQL})
+WHERE priority = 'P1' AND phy_state = 'FL'
+  AND (crgo_genfreight = 'X' OR crgo_produce = 'X' OR crgo_coldfood = 'X')
+"""
+
+FLEET_BAND_LEADS_SQL = f"""
+SELECT row_number() OVER (ORDER BY units DESC, dot_number) AS pos, dot_number, units, phone
+FROM ({MASTER_ROWS_SQL})
+WHERE priority = 'P1' AND phy_state = 'FL' AND units BETWEEN 5 AND 25 AND phone IS NOT NULL
+"""
+
+OWNED_ASSET_LEADS_SQL = f"""
+SELECT row_number() OVER (ORDER BY owned DESC, dot_number) AS pos, dot_number, owned
+FROM (SELECT dot_number, coalesce(owntruck, 0) + coalesce(owntract, 0) + coalesce(owntrail, 0) AS owned
+      FROM ({MASTER_ROWS_SQL}) WHERE priority = 'P1')
+WHERE owned >= 5
+"""
+
+IDEAL_LEADS_SQL = f"""
+SELECT row_number() OVER (ORDER BY mcs150_mileage DESC, dot_number) AS pos, dot_number, mcs150_mileage
+FROM ({MASTER_ROWS_SQL})
+WHERE priority = 'P1' AND coalesce(owntruck, 0) + coalesce(owntract, 0) >= 3
+  AND mcs150_mileage > 100000 AND add_date < '20230101'
+  AND coalesce(prior_revoke_flag <> 'Y', true) AND phone IS NOT NULL
+"""
+
+ALERT_QUOTA_SAMPLE_SQL = f"""
+WITH q(priority, quota) AS (VALUES {', '.join(f"('{p}', {q})" for p, q in alert_quotas().items())})
+SELECT dot_number, priority, days FROM (
+  SELECT m.*, q.quota, row_number() OVER (PARTITION BY m.priority
+                                          ORDER BY days NULLS LAST, legal_name, dot_number) AS rn
+  FROM ({MASTER_ROWS_SQL}) m JOIN q USING (priority))
+WHERE rn <= quota
+"""
+
+BALANCED_SAMPLE_SQL = f"""
+WITH m AS (SELECT dot_number, phy_state, priority, legal_name FROM ({MASTER_ROWS_SQL})),
+s AS (SELECT phy_state, count(DISTINCT priority) AS n_prio FROM m GROUP BY phy_state),
+b AS (SELECT phy_state, CAST(300 // (SELECT count(*) FROM s) AS INTEGER) AS budget, n_prio FROM s),
+r1 AS (SELECT m.*, budget, greatest(1, budget // greatest(n_prio, 1)) AS per_prio,
+              row_number() OVER (PARTITION BY m.phy_state, priority ORDER BY legal_name, dot_number) AS rn1
+       FROM m JOIN b USING (phy_state)),
+r2 AS (SELECT *, row_number() OVER (PARTITION BY phy_state ORDER BY CASE WHEN rn1 <= per_prio THEN 0 ELSE 1 END,
+              CASE WHEN rn1 <= per_prio THEN priority ELSE '' END, legal_name, dot_number) AS rn2 FROM r1)
+SELECT dot_number, phy_state, priority FROM r2 WHERE rn2 <= budget
+"""
+
+DIRTY_DATA_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE coalesce({sql_strip('phone')}, '') = '') AS no_phone,
+       count(*) FILTER (WHERE undeliv_phy = 'Y') AS dead_address,
+       count(*) FILTER (WHERE coalesce({sql_strip('mcs150_date')}, '') = ''
+                           OR {sql_strip('mcs150_date')} < '20240101') AS stale_form,
+       count(*) FILTER (WHERE prior_revoke_flag = 'Y') AS revoked,
+       count(*) AS total
+FROM ({MASTER_ROWS_SQL}) WHERE log_status = 'not_found'
+"""

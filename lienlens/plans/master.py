@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lienlens.functions.dates import mdy_to_date
 from lienlens.functions.priority import priority_rank as rank_of
 from lienlens.operators import master as om
-from lienlens.plans.common import master
+from lienlens.plans.common import MASTER_ROWS_SQL, master, sql_mdy, sql_strip
 from lienlens.session import new_work_dir
 from lienlens.sources import tables
 
@@ -111,3 +111,67 @@ def master_export(spark: SparkSession, base_dir: str, out_dir: str | None = None
     schema = ", ".join(f"`{c}` string" for c in om.LEGACY_COLUMNS)
     return spark.read.option("header", True).option("escape", '"').option("multiLine", True) \
         .schema(schema).csv(path)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the master jobs over the landed tables.
+
+_ST = sql_strip("filing_status")
+
+MASTER_BUILD_SQL = f"SELECT {', '.join(MASTER_BUILD_COLUMNS)} FROM ({MASTER_ROWS_SQL})"
+
+MASTER_STATUS_SQL = f"SELECT dot_number, priority, ucc_found, notes FROM ({MASTER_ROWS_SQL})"
+
+MASTER_LIVE_SQL = f"SELECT dot_number, priority, expires_date_iso, days FROM ({MASTER_ROWS_SQL})"
+
+REPRESENTATIVE_FILING_SQL = f"""
+SELECT dot_number, id, tier FROM (
+  SELECT *, row_number() OVER (PARTITION BY dot_number ORDER BY tier,
+      CASE tier WHEN 0 THEN days_to_expiry WHEN 2 THEN -days_to_expiry END NULLS LAST, id) AS rn
+  FROM (SELECT *, CAST(CASE WHEN lower({_ST}) IN ('filed', 'active') AND days_to_expiry IS NOT NULL THEN 0
+                            WHEN lower({_ST}) IN ('filed', 'active') THEN 1 ELSE 2 END AS INTEGER) AS tier
+        FROM ucc_filings WHERE match_found = 1))
+WHERE rn = 1
+"""
+
+LEGACY_REPRESENTATIVE_SQL = f"""
+SELECT dot_number, id FROM (
+  SELECT dot_number, id, row_number() OVER (PARTITION BY dot_number
+      ORDER BY CASE WHEN lower({_ST}) = 'filed' THEN 0 ELSE 1 END, id) AS rn
+  FROM ucc_filings WHERE match_found = 1)
+WHERE rn = 1
+"""
+
+FILING_COUNTS_SQL = f"""
+SELECT dot_number, CAST(count(*) AS INTEGER) AS n_filings,
+       CAST(count(*) FILTER (WHERE lower({_ST}) = 'filed') AS INTEGER) AS n_filed,
+       CAST(count(*) FILTER (WHERE lower({_ST}) = 'lapsed') AS INTEGER) AS n_lapsed
+FROM ucc_filings WHERE match_found = 1 GROUP BY dot_number
+"""
+
+PRIORITY_RANKS_SQL = """
+SELECT priority, CAST(CASE priority WHEN 'P1' THEN 0 WHEN 'P2b' THEN 1 WHEN 'P2c' THEN 2
+       WHEN 'P2a' THEN 3 WHEN 'P3' THEN 4 WHEN 'P4' THEN 5 ELSE 9 END AS SMALLINT) AS prio_rank
+FROM (SELECT DISTINCT priority FROM scrape_log)
+"""
+
+EXPIRY_DATES_SQL = f"SELECT id, expires_date, {sql_mdy('expires_date')} AS expires_iso FROM ucc_filings"
+
+
+def _expiry_date_sql(x: str) -> str:
+    s = sql_strip(x)
+    fl = (f"coalesce(CASE WHEN regexp_full_match({s}, '[0-9]{{8}}') "
+          f"THEN TRY_CAST(try_strptime({s}, '%Y%m%d') AS DATE) END, "
+          f"CASE WHEN regexp_full_match({s}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') "
+          f"THEN TRY_CAST(try_strptime({s}, '%m-%d-%Y') AS DATE) END, "
+          f"CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+          f"THEN TRY_CAST(try_strptime({s}, '%Y-%m-%d') AS DATE) END)")
+    return f"coalesce({sql_mdy(x)}, CASE WHEN state_registry = 'FL' THEN {fl} END)"
+
+
+DAYS_TO_EXPIRY_SQL = f"""
+SELECT id, CAST(date_diff('day', CASE WHEN regexp_full_match(scraped_at[1:10], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                      THEN TRY_CAST(scraped_at[1:10] AS DATE) END,
+                          {_expiry_date_sql('expires_date')}) AS INTEGER) AS days
+FROM ucc_filings WHERE match_found = 1
+"""

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lienlens.functions.lenders import PARTY_TYPES, classify_lender
+from lienlens.functions.lenders import LENDER_KEYWORDS, PARTY_TYPES, classify_lender
 from lienlens.functions.numbers import pct_half_even
 from lienlens.functions.priority import MASTER_ERROR, NO_DATA, PRIORITY_RANK
 from lienlens.functions.text import is_blank, py_strip
 from lienlens.operators.master import matched
 from lienlens.operators.ordering import with_position
-from lienlens.plans.common import carriers, master
+from lienlens.plans.common import MASTER_ROWS_SQL, carriers, master, sql_strip, sql_typed_carriers
 from lienlens.sources import tables
 
 FILING_AGENT_MARK = "AS REPRESENTATIVE"
@@ -196,3 +196,105 @@ def error_leak_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         "dot_number", F.lit(True).alias("_err"))
     j = f.join(errors, "dot_number", "left")
     return j.groupBy("state_registry").agg(F.count_if(F.col("_err")).cast("bigint").alias("leaked"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the reports over the landed tables.
+
+
+def _pct_sql(num: str, den: str, scale: int = 1) -> str:
+    return (f"CASE WHEN {den} = 0 THEN 0.0 ELSE "
+            f"round_even(CAST(100 * ({num}) AS DECIMAL(38, 10)) / {den}, {scale})::DOUBLE END")
+
+
+def _classify_sql(x: str) -> str:
+    name = f"upper(coalesce({x}, ''))"
+    cases = " ".join(f"WHEN regexp_matches({name}, '\\b({'|'.join(words)})\\b') THEN '{label}'"
+                     for label, words in LENDER_KEYWORDS)
+    return f"CASE {cases} ELSE 'other' END"
+
+
+_PARTIES_SQL = (f"SELECT {sql_strip('secured_party')} AS party, dot_number, secured_party_type "
+                f"FROM ucc_filings WHERE match_found = 1 AND coalesce({sql_strip('secured_party')}, '') <> ''")
+
+PRIORITY_COUNTS_SQL = f"SELECT priority, count(*) AS n FROM ({MASTER_ROWS_SQL}) GROUP BY priority"
+
+COVERAGE_BY_STATE_SQL = f"""
+SELECT phy_state, count(*) AS total, count(scraped_at) AS scraped,
+       count(*) FILTER (WHERE log_status = 'found') AS found,
+       count(*) FILTER (WHERE log_status = 'not_found') AS not_found,
+       count(*) FILTER (WHERE log_status = 'error') AS errors, max(scraped_at) AS last_scraped
+FROM ({MASTER_ROWS_SQL}) GROUP BY phy_state
+"""
+
+COVERAGE_BY_REGISTRY_SQL = f"""
+WITH c AS ({sql_typed_carriers(['dot_number', 'phy_state'])}),
+regs AS (SELECT DISTINCT dot_number, state_registry FROM ucc_filings WHERE state_registry IS NOT NULL),
+coded AS (SELECT coalesce(r.state_registry, c.phy_state, 'FL') AS code, l.status
+          FROM c JOIN scrape_log l USING (dot_number) LEFT JOIN regs r USING (dot_number)),
+by_code AS (SELECT code, count(*) FILTER (WHERE status = 'found') AS found,
+                   count(*) FILTER (WHERE status = 'not_found') AS not_found,
+                   count(*) FILTER (WHERE status = 'error') AS error FROM coded GROUP BY code),
+per_state AS (SELECT phy_state AS code, count(*) AS carriers FROM c GROUP BY phy_state),
+j AS (SELECT code, coalesce(carriers, 0) AS carriers, coalesce(found, 0) AS found,
+             coalesce(not_found, 0) AS not_found, coalesce(error, 0) AS error
+      FROM by_code FULL OUTER JOIN per_state USING (code))
+SELECT *, CASE WHEN carriers > 0 THEN {_pct_sql('found + not_found + error', 'carriers')} END AS pct FROM j
+"""
+
+LEAD_METRICS_SQL = f"""
+WITH a AS (
+  SELECT count(*) FILTER (WHERE priority = 'P1') AS p1, count(*) FILTER (WHERE priority = 'P2a') AS p2a,
+         count(*) FILTER (WHERE priority = 'P2b') AS p2b, count(*) FILTER (WHERE priority = 'P2c') AS p2c,
+         count(*) FILTER (WHERE priority = 'P3') AS p3, count(*) FILTER (WHERE priority = 'P4') AS p4,
+         count(*) AS total,
+         count(*) FILTER (WHERE priority IN ('P1', 'P2a', 'P2b', 'P2c', 'P3', 'P4')) AS processed,
+         count(*) FILTER (WHERE priority = 'Sin datos') AS never,
+         count(*) FILTER (WHERE priority = 'Error') AS errors
+  FROM ({MASTER_ROWS_SQL}))
+SELECT *, CAST({_pct_sql('p1', 'processed', 0)} AS BIGINT) AS p1_rate FROM a
+"""
+
+TOP_PARTIES_SQL = f"""
+SELECT row_number() OVER (ORDER BY carriers DESC, party) AS rank, party, carriers
+FROM (SELECT party, count(DISTINCT dot_number) AS carriers FROM ({_PARTIES_SQL}) GROUP BY party)
+"""
+
+COMPETITOR_RANKING_SQL = f"""
+SELECT row_number() OVER (ORDER BY carriers DESC, party) AS rank, party, carriers
+FROM (SELECT party, count(DISTINCT dot_number) AS carriers FROM ({_PARTIES_SQL})
+      WHERE NOT contains(upper(party), '{FILING_AGENT_MARK}') GROUP BY party)
+"""
+
+SECURED_PARTIES_SQL = (f"SELECT party, secured_party_type, count(DISTINCT dot_number) AS carriers "
+                       f"FROM ({_PARTIES_SQL}) GROUP BY party, secured_party_type")
+
+SECURED_TYPE_TOTALS_SQL = f"""
+WITH p AS (SELECT party, dot_number,
+                  CASE WHEN coalesce({sql_strip('secured_party_type')}, '') <> '' THEN secured_party_type
+                       ELSE {_classify_sql('party')} END AS type
+           FROM ({_PARTIES_SQL})),
+s AS (SELECT type, sum(c) AS sum_carriers FROM (SELECT party, type, count(DISTINCT dot_number) AS c
+                                                FROM p GROUP BY party, type) GROUP BY type),
+d AS (SELECT type, count(DISTINCT dot_number) AS distinct_carriers FROM p GROUP BY type),
+t(type) AS (VALUES ('factor'), ('trust'), ('bank'), ('other'))
+SELECT type, CAST(coalesce(sum_carriers, 0) AS BIGINT) AS sum_carriers,
+       coalesce(distinct_carriers, 0) AS distinct_carriers
+FROM t LEFT JOIN s USING (type) LEFT JOIN d USING (type)
+"""
+
+FILING_HISTORY_SQL = """
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY dot_number, match_found = 1 ORDER BY id) AS seq
+           FROM ucc_filings)
+SELECT dot_number, arg_min_null(legal_name_searched, id) AS search_name,
+       coalesce(list({'seq': CAST(seq AS INTEGER), 'ucc_number': ucc_number, 'status': filing_status,
+                      'expires_date': expires_date, 'days': days_to_expiry, 'party': secured_party}
+                     ORDER BY id) FILTER (WHERE match_found = 1), []) AS filings
+FROM f GROUP BY dot_number
+"""
+
+ERROR_LEAK_SQL = """
+SELECT state_registry, count(*) FILTER (WHERE dot_number IN
+         (SELECT dot_number FROM scrape_log WHERE status = 'error')) AS leaked
+FROM ucc_filings GROUP BY state_registry
+"""

@@ -10,6 +10,7 @@ from lienlens.functions.numbers import pct_half_even
 from lienlens.functions.text import py_strip
 from lienlens.operators.census import active_raw, latest_raw, latest_typed
 from lienlens.operators.ordering import with_position
+from lienlens.plans.common import sql_active_raw, sql_latest, sql_strip
 from lienlens.sources import tables
 
 DEFAULT_STATE = "CA"
@@ -97,3 +98,46 @@ def backfill_progress(spark: SparkSession, base_dir: str, state: str = DEFAULT_S
     return agg.select(F.lit(state).alias("state"), "total", "done",
                       (F.col("total") - F.col("done")).alias("pending"),
                       pct_half_even(F.col("done"), F.col("total")).alias("pct"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the work lists (default state CA, run date 2027-01-01).
+
+_STATE_KEYS = f"SELECT dot_number FROM ({sql_latest(sql_active_raw('census_raw', ('CA',)))})"
+_RUN_CUTOFF = "(TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL {days} DAY)"
+
+NEVER_LOOKED_UP_SQL = f"{_STATE_KEYS} WHERE dot_number NOT IN (SELECT dot_number FROM scrape_log)"
+
+FAILED_LOOKUPS_SQL = (f"{_STATE_KEYS} WHERE dot_number IN "
+                      f"(SELECT dot_number FROM scrape_log WHERE status = 'error')")
+
+WATCHLIST_SQL = f"""
+{_STATE_KEYS} WHERE dot_number IN (SELECT dot_number FROM ucc_filings
+                                   WHERE state_registry = 'CA' AND alert_priority IN ('P2b', 'P2c'))
+   OR dot_number NOT IN (SELECT dot_number FROM scrape_log)
+"""
+
+STALE_LOOKUPS_SQL = (f"{_STATE_KEYS} WHERE dot_number IN (SELECT dot_number FROM scrape_log "
+                     f"WHERE TRY_CAST(scraped_at AS TIMESTAMPTZ) < {_RUN_CUTOFF.format(days=30)})")
+
+DONE_KEYS_SQL = ("SELECT dot_number FROM scrape_log UNION "
+                 "SELECT dot_number FROM registry_responses")
+
+NEXT_BATCH_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY mcs150_date DESC NULLS LAST, dot_number) AS pos, dot_number,
+         upper({sql_strip('legal_name')}) AS legal_name
+  FROM ({sql_latest(sql_active_raw('census_raw', ('CA',)))})
+  WHERE dot_number NOT IN (SELECT dot_number FROM scrape_log))
+WHERE pos <= 500
+"""
+
+BACKFILL_PROGRESS_SQL = f"""
+WITH c AS ({_STATE_KEYS}),
+a AS (SELECT count(*) AS total,
+             count(*) FILTER (WHERE dot_number IN (SELECT dot_number FROM scrape_log)) AS done FROM c)
+SELECT 'CA' AS state, total, done, total - done AS pending,
+       CASE WHEN total = 0 THEN 0.0
+            ELSE round_even(CAST(100 * done AS DECIMAL(38, 10)) / total, 1)::DOUBLE END AS pct
+FROM a
+"""
