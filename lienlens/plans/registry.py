@@ -20,6 +20,8 @@ from lienlens.functions.text import is_blank, match_key, py_strip, split_last, s
 from lienlens.operators import merge as om
 from lienlens.operators import registry as rg
 from lienlens.operators.census import active_raw, latest_typed
+from lienlens.plans.common import sql_active_raw, sql_latest, sql_name, sql_strip
+from lienlens.plans.reports import classify_sql
 from lienlens.schema import FILING_COLUMNS, LOG_COLUMNS
 from lienlens.session import new_work_dir
 from lienlens.sources import tables
@@ -237,3 +239,108 @@ def replace_state(spark: SparkSession, base_dir: str, state: str = "CA",
     path = os.path.join(root, "ucc_filings")
     result.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*FILING_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the registry jobs that read the stored tables or FL
+# search replies (default state CA for the scoped jobs).
+
+
+
+def _split_sql(x: str, part: int) -> str:
+    if part == 1:
+        return (f"CASE WHEN contains({x}, ' - ') THEN regexp_extract({x}, '(?s)^(.*) - (.*)$', 1) "
+                f"ELSE {x} END")
+    return (f"CASE WHEN contains({x}, ' - ') THEN regexp_extract({x}, '(?s)^(.*) - (.*)$', 2) "
+            f"ELSE '' END")
+
+
+def _key_sql(x: str) -> str:
+    return f"coalesce(trim(regexp_replace(upper({x}), '[^A-Z0-9]+', ' ', 'g')), '')"
+
+
+SPLIT_TITLES_SQL = (f"SELECT record_num, title, {_split_sql('title', 1)} AS name, "
+                    f"coalesce({_split_sql('title', 2)}, '') AS location FROM lien_extract")
+
+LENDER_CLASSES_SQL = (f"SELECT sec_party, {classify_sql('sec_party')} AS party_type "
+                      f"FROM (SELECT DISTINCT sec_party FROM lien_extract WHERE sec_party IS NOT NULL)")
+
+_NUM = "regexp_replace(upper({x}), '^U', '')"
+FILING_NUMBER_MATCH_SQL = f"""
+SELECT DISTINCT f.id, e.record_num
+FROM (SELECT id, {_NUM.format(x=sql_strip('ucc_number'))} AS num FROM ucc_filings) f
+JOIN (SELECT record_num, {_NUM.format(x=sql_strip('record_num'))} AS num FROM lien_extract) e USING (num)
+WHERE num <> ''
+"""
+
+_ACTIVE = f"coalesce(lower({sql_strip('filing_status')}) IN ('filed', 'active'), false)"
+STAMPED_PRIORITY_SQL = f"""
+WITH f AS (SELECT * FROM ucc_filings WHERE match_found = 1),
+g AS (SELECT dot_number, state_registry, count(*) AS n, count(*) FILTER (WHERE {_ACTIVE}) AS n_active,
+             min(days_to_expiry) FILTER (WHERE {_ACTIVE}) AS d
+      FROM f GROUP BY dot_number, state_registry)
+SELECT f.id, f.dot_number,
+       CASE WHEN n = 0 THEN 'P1' WHEN n_active = 0 THEN 'P2a' WHEN d IS NULL THEN 'P4'
+            WHEN d <= 30 THEN 'P2b' WHEN d <= 60 THEN 'P2c' WHEN d <= 365 THEN 'P3' ELSE 'P4' END AS priority
+FROM f JOIN g ON f.dot_number = g.dot_number AND f.state_registry IS NOT DISTINCT FROM g.state_registry
+"""
+
+_CA_KEYS = f"SELECT dot_number FROM ({sql_latest(sql_active_raw('census_raw', ('CA',)))})"
+_FILING_COLS = ", ".join(FILING_COLUMNS)
+
+STATE_FILINGS_SQL = (f"SELECT * REPLACE (CAST(coalesce(match_found, 0) AS SMALLINT) AS match_found) "
+                     f"FROM ucc_filings WHERE dot_number IN ({_CA_KEYS})")
+
+_IN_CA = f"SELECT DISTINCT dot_number FROM census_raw WHERE {sql_strip('phy_state')} = 'CA'"
+REPLACED_STATE_SQL = f"""
+SELECT {_FILING_COLS} FROM ucc_filings WHERE dot_number NOT IN ({_IN_CA})
+UNION ALL
+SELECT {_FILING_COLS} FROM ucc_filings WHERE dot_number IN ({_IN_CA}) AND state_registry = 'CA'
+"""
+
+BULK_LINKAGE_SQL = f"""
+WITH c AS (SELECT dot_number, {_key_sql(sql_name('legal_name'))} AS key
+           FROM ({sql_latest(sql_active_raw('census_raw', ('CA',)))})),
+t AS (SELECT record_num, status,
+             unnest(CASE WHEN title IS NULL THEN []::VARCHAR[]
+                         WHEN starts_with(ltrim(title), '[') AND json_valid(title)
+                              AND json_type(title) = 'ARRAY' THEN CAST(title AS JSON)::VARCHAR[]
+                         ELSE [title] END) AS title1
+      FROM lien_extract),
+k AS (SELECT DISTINCT record_num, status, {_key_sql(_split_sql('title1', 1))} AS key FROM t)
+SELECT DISTINCT c.dot_number, k.record_num, lower({sql_strip('k.status')}) AS status
+FROM c JOIN k USING (key) WHERE key <> ''
+"""
+
+_FL_SEARCH_JSON = ('{"notOk": "BOOLEAN", "payload": {"debtors": [{"name": "VARCHAR", "uccNumber": "VARCHAR", '
+                   '"address": "VARCHAR", "city": "VARCHAR", "state": "VARCHAR", "zipCode": "VARCHAR", '
+                   '"status": "VARCHAR"}]}}')
+_FL_HITS = f"""
+WITH r AS (SELECT DISTINCT * FROM registry_responses
+           WHERE state_registry = 'FL' AND kind = 'search' AND body IS NOT NULL AND json_valid(body)),
+j AS (SELECT run_id, dot_number, from_json(body, '{_FL_SEARCH_JSON}') AS js FROM r),
+ok AS (SELECT * FROM j WHERE NOT coalesce(js.notOk, false)),
+h AS (SELECT run_id, dot_number, unnest(js.payload.debtors) AS d,
+             generate_subscripts(js.payload.debtors, 1) - 1 AS pos FROM ok)
+SELECT run_id, dot_number, CAST(pos AS INTEGER) AS pos, d.uccNumber AS ucc_number, d.status AS status,
+       left(concat_ws(', ', nullif(d.address, ''), nullif(d.city, ''), nullif(d.state, ''),
+                      nullif(d.zipCode, '')), 300) AS address, d.name AS debtor_name
+FROM h
+"""
+
+FL_SEARCH_HITS_SQL = f"SELECT run_id, dot_number, pos, ucc_number, status, address FROM ({_FL_HITS})"
+
+FIRST_HITS_SQL = f"""
+SELECT run_id, dot_number, ucc_number, pos, status FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, dot_number, ucc_number ORDER BY pos) AS rn
+  FROM ({_FL_HITS}) WHERE coalesce({sql_strip('ucc_number')}, '') <> '')
+WHERE rn = 1
+"""
+
+EXACT_LOOKUP_SQL = f"""
+WITH c AS (SELECT dot_number, {sql_name(sql_name('legal_name'))} AS key
+           FROM ({sql_latest(sql_active_raw('census_raw', ('FL',)))})),
+h AS (SELECT DISTINCT {sql_name('debtor_name')} AS key, ucc_number FROM ({_FL_HITS})
+      WHERE coalesce({sql_strip('ucc_number')}, '') <> '')
+SELECT DISTINCT c.dot_number, h.ucc_number FROM c LEFT JOIN h USING (key)
+"""

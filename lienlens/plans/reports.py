@@ -207,7 +207,7 @@ def _pct_sql(num: str, den: str, scale: int = 1) -> str:
             f"round_even(CAST(100 * ({num}) AS DECIMAL(38, 10)) / {den}, {scale})::DOUBLE END")
 
 
-def _classify_sql(x: str) -> str:
+def classify_sql(x: str) -> str:
     name = f"upper(coalesce({x}, ''))"
     cases = " ".join(f"WHEN regexp_matches({name}, '\\b({'|'.join(words)})\\b') THEN '{label}'"
                      for label, words in LENDER_KEYWORDS)
@@ -272,7 +272,7 @@ SECURED_PARTIES_SQL = (f"SELECT party, secured_party_type, count(DISTINCT dot_nu
 SECURED_TYPE_TOTALS_SQL = f"""
 WITH p AS (SELECT party, dot_number,
                   CASE WHEN coalesce({sql_strip('secured_party_type')}, '') <> '' THEN secured_party_type
-                       ELSE {_classify_sql('party')} END AS type
+                       ELSE {classify_sql('party')} END AS type
            FROM ({_PARTIES_SQL})),
 s AS (SELECT type, sum(c) AS sum_carriers FROM (SELECT party, type, count(DISTINCT dot_number) AS c
                                                 FROM p GROUP BY party, type) GROUP BY type),
