@@ -106,49 +106,62 @@ def alert_quotas(n: int = ALERT_QUOTA_BASE) -> dict[str, int]:
     return {p: max(1, round(q * n / ALERT_QUOTA_BASE)) for p, q in ALERT_QUOTA.items()}
 
 
-def alert_quota_sample(spark: SparkSession, base_dir: str, n: int = ALERT_QUOTA_BASE,
-                       as_of: dt.date | str = AS_OF) -> DataFrame:
-    """Per priority, the most urgent carriers up to the priority's quota."""
+def alert_sample(m: DataFrame, n: int = ALERT_QUOTA_BASE) -> DataFrame:
+    """Master rows (with live ``days``) sampled per priority up to its quota, most urgent first."""
     quotas = alert_quotas(n)
-    m = master(spark, base_dir, as_of=as_of).where(F.col("priority").isin(*quotas))
     quota = F.create_map(*[x for p, q in quotas.items() for x in (F.lit(p), F.lit(q))])
     w = Window.partitionBy("priority").orderBy(F.col("days").asc_nulls_last(),
                                                F.col("legal_name"), F.col("dot_number"))
-    ranked = m.select("dot_number", "priority", "days", "legal_name",
-                      F.row_number().over(w).alias("rn"))
+    ranked = m.where(F.col("priority").isin(*quotas)).withColumn("_rn", F.row_number().over(w))
     # The literal bound lets Spark keep at most that many rows per group on the map side.
-    top = ranked.where(F.col("rn") <= max(quotas.values()))
-    return top.where(F.col("rn") <= quota[F.col("priority")]).select("dot_number", "priority", "days")
+    top = ranked.where(F.col("_rn") <= max(quotas.values()))
+    return top.where(F.col("_rn") <= quota[F.col("priority")]).drop("_rn")
 
 
-def balanced_carrier_sample(spark: SparkSession, base_dir: str, n: int = 300,
-                            as_of: dt.date | str = AS_OF) -> DataFrame:
-    """About ``n`` carriers spread evenly over states and, within a state, over priorities.
+def alert_quota_sample(spark: SparkSession, base_dir: str, n: int = ALERT_QUOTA_BASE,
+                       as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Per priority, the most urgent carriers up to the priority's quota."""
+    m = master(spark, base_dir, as_of=as_of).select("dot_number", "priority", "days", "legal_name")
+    return alert_sample(m, n).select("dot_number", "priority", "days")
+
+
+def balanced_sample(m: DataFrame, n: int = 300) -> DataFrame:
+    """About ``n`` master rows spread evenly over states and, within a state, over priorities.
 
     Each state gets ``n // states``; each priority present in it gets
     ``max(1, budget // priorities)`` rows by name; a shortfall is filled by name
     from the rest; the state's rows are cut to its budget.
     """
-    m = master(spark, base_dir, as_of=as_of).select("dot_number", "phy_state", "priority", "legal_name")
     per_state = m.groupBy("phy_state").agg(F.count_distinct("priority").alias("n_prio"))
+    # A scalar subquery over the per-state table (one row per state).
     n_states = per_state.select(F.count(F.lit(1))).scalar()
     budget_tbl = per_state.select(
-        "phy_state", F.floor(F.lit(n) / n_states).cast("int").alias("budget"), "n_prio")
+        "phy_state", F.floor(F.lit(n) / n_states).cast("int").alias("_budget"), "n_prio")
     budget_tbl = budget_tbl.select(
-        "phy_state", "budget",
-        F.greatest(F.lit(1), F.floor(F.col("budget") / F.greatest(F.col("n_prio"), F.lit(1))))
-        .cast("int").alias("per_prio"))
+        "phy_state", "_budget",
+        F.greatest(F.lit(1), F.floor(F.col("_budget") / F.greatest(F.col("n_prio"), F.lit(1))))
+        .cast("int").alias("_per_prio"))
     # One row per state: small by construction.
     j = m.join(F.broadcast(budget_tbl), "phy_state", "inner")
     w1 = Window.partitionBy("phy_state", "priority").orderBy("legal_name", "dot_number")
-    j = j.withColumn("rn1", F.row_number().over(w1))
-    in_quota = F.col("rn1") <= F.col("per_prio")
+    # No row past the first n of its (state, priority) group can be picked, so the
+    # literal bound lets Spark keep a per-group top-n on the map side instead of
+    # sorting a hot group in one task.
+    j = j.withColumn("_rn1", F.row_number().over(w1)).where(F.col("_rn1") <= n)
+    in_quota = F.col("_rn1") <= F.col("_per_prio")
     w2 = Window.partitionBy("phy_state").orderBy(
         F.when(in_quota, 0).otherwise(1), F.when(in_quota, F.col("priority")).otherwise(F.lit("")),
         "legal_name", "dot_number")
-    ranked = j.withColumn("rn2", F.row_number().over(w2))
-    top = ranked.where(F.col("rn2") <= n)
-    return top.where(F.col("rn2") <= F.col("budget")).select("dot_number", "phy_state", "priority")
+    ranked = j.withColumn("_rn2", F.row_number().over(w2))
+    top = ranked.where(F.col("_rn2") <= n)
+    return top.where(F.col("_rn2") <= F.col("_budget")).drop("_budget", "_per_prio", "_rn1", "_rn2")
+
+
+def balanced_carrier_sample(spark: SparkSession, base_dir: str, n: int = 300,
+                            as_of: dt.date | str = AS_OF) -> DataFrame:
+    """About ``n`` carriers spread evenly over states and, within a state, over priorities."""
+    m = master(spark, base_dir, as_of=as_of).select("dot_number", "phy_state", "priority", "legal_name")
+    return balanced_sample(m, n).select("dot_number", "phy_state", "priority")
 
 
 def dirty_data_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -112,9 +112,14 @@ def party_reach(parties: DataFrame) -> DataFrame:
     return parties.groupBy("party").agg(F.count_distinct("dot_number").cast("bigint").alias("carriers"))
 
 
+def top_parties_of(filings: DataFrame, k: int | None = None) -> DataFrame:
+    """Lenders of the given filings ranked by distinct carriers they hold liens on."""
+    return _ranked(party_reach(lien_parties(filings)), k)
+
+
 def top_parties(spark: SparkSession, base_dir: str, k: int | None = None) -> DataFrame:
     """Lenders ranked by distinct carriers they hold liens on."""
-    return _ranked(party_reach(lien_parties(tables.ucc_filings(spark, base_dir))), k)
+    return top_parties_of(tables.ucc_filings(spark, base_dir), k)
 
 
 def competitor_ranking(spark: SparkSession, base_dir: str, k: int | None = None) -> DataFrame:
