@@ -148,3 +148,15 @@ def master_publish(spark: SparkSession, base_dir: str, root: str | None = None)
 
     version = publish(spark, m, tables.ucc_filings(spark, base_dir), root, aggregates)
     return spark.read.parquet(os.path.join(root, VERSIONS, version, "priority_counts"))
+
+
+def jdbc_bulk_load(spark: SparkSession, base_dir: str, url: str | None = None,
+                   properties: dict[str, str] | None = None) -> DataFrame:
+    """Bulk-load the master and the filings into a SQL database (a dry run without ``url``).
+
+    Returns, per table and text column, the rows, NULLs and empty values sent,
+    so the load can be checked against the same counts in the database.
+    """
+    from lienlens.sources.jdbc import load_master_and_filings
+    m = master(spark, base_dir, full=True, as_of=None)
+    return load_master_and_filings(spark, m, tables.ucc_filings(spark, base_dir), url, properties)

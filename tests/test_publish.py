@@ -45,3 +45,17 @@ def test_publish_drops_repeated_keys(spark, odd, scratch_dir):
     got = publish.read_published(spark, root, "master")
     assert got.count() == m.count() == got.select("dot_number").distinct().count()
     assert publish.read_published(spark, root, "ucc_filings").count() == filings.count()
+
+
+def test_load_manifest_counts_nulls_apart_from_empty_text(spark, odd):
+    from duck import duck_rows
+    got = {(r["table"], r["column"]): (r["rows"], r["nulls"], r["empties"])
+           for r in publish.jdbc_bulk_load(spark, odd).collect()}
+    cols = [c for c, t in tables.ucc_filings(spark, odd).dtypes if t == "string"]
+    sql = " UNION ALL ".join(
+        f"SELECT '{c}', count(*), count(*) FILTER (WHERE {c} IS NULL), "
+        f"count(*) FILTER (WHERE {c} = '') FROM ucc_filings" for c in cols)
+    _, want = duck_rows(odd, sql)
+    for c, rows, nulls, empties in want:
+        assert got[("ucc_filings", c)] == (rows, nulls, empties)
+    assert {t for t, _ in got} == {"maestro", "ucc_filings"}
