@@ -495,3 +495,20 @@ named AS (
 SELECT dot_number, legal_name, phy_state FROM base
 UNION ALL SELECT * FROM named WHERE dot_number NOT IN (SELECT dot_number FROM base)
 """
+
+
+# ---------------------------------------------------------------- paged pull
+
+
+def census_pull(spark: SparkSession, url: str, columns: Sequence[str] = CENSUS_COLUMNS,
+                since: str | None = None, page_rows: int = 50_000) -> DataFrame:
+    """Pull the census from the paged open-data service, all columns as text.
+
+    With ``since`` only rows whose form date is at or after it (as text) are
+    pulled; the bound is pushed to the service, which then sends only those rows.
+    """
+    from lienlens.sources import census_api
+    census_api.register(spark)
+    df = (spark.read.format(census_api.FORMAT).option("url", url)
+          .option("columns", ",".join(columns)).option("page_rows", str(page_rows)).load())
+    return df.where(F.col("mcs150_date") >= since) if since is not None else df
