@@ -125,6 +125,9 @@ def enrich(spark: SparkSession, responses: DataFrame, log: DataFrame,
            filings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New lookup log and filings after a batch of landed replies."""
     scored, found = rg.score_lookups(rg.landed(responses))
+    # The log and the filings both read the scored lookups: a reliable checkpoint
+    # parses the replies once and cuts the lineage before the two writes.
+    scored, found = scored.checkpoint(eager=True), found.checkpoint(eager=True)
     new_log = om.upsert_log(log, om.new_log_entries(scored))
     new_filings = om.replace_filings(filings, scored, found)
     return new_log, new_filings
