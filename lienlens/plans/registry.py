@@ -347,3 +347,50 @@ h AS (SELECT DISTINCT {sql_name('debtor_name')} AS key, ucc_number FROM ({_FL_HI
       WHERE coalesce({sql_strip('ucc_number')}, '') <> '')
 SELECT DISTINCT c.dot_number, h.ucc_number FROM c LEFT JOIN h USING (key)
 """
+
+_FL_DETAIL_ROWS = """
+SELECT DISTINCT * FROM registry_responses
+WHERE state_registry = 'FL' AND kind = 'detail' AND body IS NOT NULL AND json_valid(body)
+"""
+
+
+def _iso_mdy_sql(x: str) -> str:
+    head = f"left({sql_strip(x)}, 10)"
+    return (f"coalesce(strftime(CASE WHEN regexp_full_match({head}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+            f"THEN try_strptime({head}, '%Y-%m-%d') END, '%m/%d/%Y'), '')")
+
+
+FILE_DATES_SQL = f"""
+WITH j AS (SELECT run_id, dot_number, ucc_number, scraped_at,
+                  json_extract_string(body, '$.payload.fileDate') AS file_date FROM ({_FL_DETAIL_ROWS})),
+one AS (SELECT run_id, dot_number, ucc_number, arg_max_null(file_date, (scraped_at, file_date)) AS file_date
+        FROM j GROUP BY run_id, dot_number, ucc_number)
+SELECT run_id, dot_number, ucc_number, file_date, {_iso_mdy_sql('file_date')} AS file_mdy FROM one
+"""
+
+_FL_DETAIL_JSON = ('{"notOk": "BOOLEAN", "payload": {"status": "VARCHAR", "fileDate": "VARCHAR", '
+                   '"expirationDate": "VARCHAR", "documentType": "VARCHAR", "secureds": [{"name": "VARCHAR", '
+                   '"address": "VARCHAR", "city": "VARCHAR", "state": "VARCHAR", "zipCode": "VARCHAR"}]}}')
+
+FL_DETAILS_SQL = f"""
+WITH j AS (SELECT run_id, dot_number, ucc_number, scraped_at, from_json(body, '{_FL_DETAIL_JSON}') AS js
+           FROM ({_FL_DETAIL_ROWS})),
+d AS (SELECT run_id, dot_number, ucc_number, scraped_at, js.payload AS p, js.payload.secureds[1] AS s
+      FROM j WHERE NOT coalesce(js.notOk, false)),
+v AS (SELECT run_id, dot_number, ucc_number, scraped_at,
+             {_iso_mdy_sql('p.fileDate')} AS date_filed, {_iso_mdy_sql('p.expirationDate')} AS expires_date,
+             p.documentType AS filing_type, p.status AS status, s.name AS secured_party,
+             left(concat_ws(', ', nullif(CASE WHEN contains(s.address, ' / ')
+                                              THEN s.address[1:strpos(s.address, ' / ') - 1]
+                                              ELSE s.address END, ''),
+                            nullif(s.city, ''), nullif(s.state, ''), nullif(s.zipCode, '')), 300) AS party_addr
+      FROM d)
+SELECT run_id, dot_number, ucc_number,
+       arg_max_null(date_filed, (scraped_at, date_filed, expires_date, filing_type, status, secured_party, party_addr)) AS date_filed,
+       arg_max_null(expires_date, (scraped_at, date_filed, expires_date, filing_type, status, secured_party, party_addr)) AS expires_date,
+       arg_max_null(filing_type, (scraped_at, date_filed, expires_date, filing_type, status, secured_party, party_addr)) AS filing_type,
+       arg_max_null(status, (scraped_at, date_filed, expires_date, filing_type, status, secured_party, party_addr)) AS status,
+       arg_max_null(secured_party, (scraped_at, date_filed, expires_date, filing_type, status, secured_party, party_addr)) AS secured_party,
+       arg_max_null(party_addr, (scraped_at, date_filed, expires_date, filing_type, status, secured_party, party_addr)) AS party_addr
+FROM v GROUP BY run_id, dot_number, ucc_number
+"""
