@@ -349,7 +349,7 @@ def class_filter(spark: SparkSession, base_dir: str, value: str = "AUTHORIZED FO
         "dot_number", "legal_name", "classdef")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of what the jobs above return, over the landed tables
 # registered as views under their names; tests compare each job with its own.
 

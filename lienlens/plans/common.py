@@ -34,7 +34,7 @@ def master(spark: SparkSession, base_dir: str, extra_columns: Iterable[str] = ()
     return with_live_days(m, as_of) if as_of is not None else m
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB SQL stating what the jobs compute, over the landed tables registered as
 # views under their names. Tests compare each job with its statement.
 
@@ -97,7 +97,7 @@ def sql_typed_carriers(columns: list[str], states: tuple[str, ...] = ("FL", "CA"
 
 
 def sql_carriers(states: tuple[str, ...] = ("FL", "CA", "NC")) -> str:
-    """Typed carriers (the columns the reference statements use)."""
+    """Typed carriers (the columns the DuckDB statements use)."""
     latest = sql_latest(sql_active_raw("census_raw", states))
     texts = ["dba_name", "phy_state", "status_code", "mcs150_date", "phy_city", "phone", "classdef",
              "add_date", "prior_revoke_flag", "undeliv_phy", "crgo_genfreight", "crgo_produce",

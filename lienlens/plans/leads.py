@@ -179,7 +179,7 @@ def dirty_data_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the lead lists (as of 2027-01-01, default parameters).
 
 CALL_LIST_SQL = f"""

@@ -113,7 +113,7 @@ def master_export(spark: SparkSession, base_dir: str, out_dir: str | None = None
         .schema(schema).csv(path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the master jobs over the landed tables.
 
 _ST = sql_strip("filing_status")

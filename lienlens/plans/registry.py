@@ -244,7 +244,7 @@ def replace_state(spark: SparkSession, base_dir: str, state: str = "CA",
     return spark.read.parquet(path).select(*FILING_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the registry jobs that read the stored tables or FL
 # search replies (default state CA for the scoped jobs).
 

@@ -203,7 +203,7 @@ def error_leak_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return j.groupBy("state_registry").agg(F.count_if(F.col("_err")).cast("bigint").alias("leaked"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the reports over the landed tables.
 
 

@@ -100,7 +100,7 @@ def backfill_progress(spark: SparkSession, base_dir: str, state: str = DEFAULT_S
                       pct_half_even(F.col("done"), F.col("total")).alias("pct"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the work lists (default state CA, run date 2027-01-01).
 
 _STATE_KEYS = f"SELECT dot_number FROM ({sql_latest(sql_active_raw('census_raw', ('CA',)))})"
