@@ -394,3 +394,40 @@ SELECT run_id, dot_number, ucc_number,
        arg_max_null(party_addr, (scraped_at, date_filed, expires_date, filing_type, status, secured_party, party_addr)) AS party_addr
 FROM v GROUP BY run_id, dot_number, ucc_number
 """
+
+
+def _list_sql(v: str) -> str:
+    """A JSON value as a list of text: a list as is, NULL as empty, anything else as one item."""
+    return (f"CASE WHEN {v} IS NULL OR json_type({v}) = 'NULL' THEN []::VARCHAR[] "
+            f"WHEN json_type({v}) = 'ARRAY' THEN CAST({v} AS VARCHAR[]) "
+            f"ELSE [json_extract_string({v}, '$')] END")
+
+
+CA_CANDIDATES_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM registry_responses
+           WHERE state_registry = 'CA' AND kind = 'search' AND body IS NOT NULL AND json_valid(body)),
+e AS (SELECT run_id, dot_number, page_offset,
+             unnest(map_entries(from_json(body, '{{"rows": "MAP(VARCHAR, JSON)"}}').rows)) AS kv FROM r),
+x AS (SELECT run_id, dot_number, page_offset, kv.key AS record_id, kv.value AS v,
+             ({_list_sql("(kv.value->'SEC_PARTY')")})[1] AS party FROM e)
+SELECT run_id, dot_number, page_offset, record_id, v->>'RECORD_NUM' AS ucc_number,
+       {_list_sql("(v->'TITLE')")} AS titles,
+       {_split_sql('party', 1)} AS party_name, coalesce({_split_sql('party', 2)}, '') AS party_location,
+       v->>'FILING_DATE' AS filing_date, v->>'LAPSE_DATE' AS lapse_date, v->>'STATUS' AS status,
+       CASE WHEN coalesce({sql_strip("v->>'RECORD_TYPE'")}, '') = '' THEN 'UCC'
+            ELSE v->>'RECORD_TYPE' END AS record_type
+FROM x
+"""
+
+_SEARCHED_KEY = _key_sql("legal_name_searched")
+CA_NAME_MATCHES_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM registry_responses
+           WHERE state_registry = 'CA' AND kind = 'search' AND body IS NOT NULL AND json_valid(body)),
+e AS (SELECT run_id, dot_number, legal_name_searched,
+             unnest(map_entries(from_json(body, '{{"rows": "MAP(VARCHAR, JSON)"}}').rows)) AS kv FROM r),
+x AS (SELECT run_id, dot_number, legal_name_searched, kv.key AS record_id,
+             kv.value->>'RECORD_NUM' AS ucc_number, {_list_sql("(kv.value->'TITLE')")} AS titles FROM e)
+SELECT DISTINCT run_id, dot_number, record_id, ucc_number FROM x
+WHERE {_SEARCHED_KEY} <> ''
+  AND list_contains(list_transform(titles, lambda t: {_key_sql(_split_sql('t', 1))}), {_SEARCHED_KEY})
+"""
