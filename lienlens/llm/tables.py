@@ -28,3 +28,16 @@ def written(frame: DataFrame) -> DataFrame:
 def spans_text(spans: str):
     """`kind:start:end` of every span of an array column, comma-joined in its order."""
     return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, left_out: int = 0) -> DataFrame:
+    """text and label (0 or 1) of at most `rows` labelled documents, never from fold `left_out`.
+
+    The sample is the same for the same ids whatever their order. Its bound makes it safe to
+    broadcast, so the documents are read once and not shuffled.
+    """
+    sample = (labels.select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("label"))
+              .where((fold("labelled_id") != left_out) & F.col("label").isin(0, 1)).distinct()
+              .orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(rows))
+    return documents.select("doc_id", "text").join(
+        F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).select("text", "label")

@@ -77,6 +77,11 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
         first = last
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit hashes, so that any part of them can serve as a key."""
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -113,7 +118,7 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 def words(chunk: Chunk, separators: frozenset[int] = WHITE_SPACE) -> Words:
     """The lower-cased (A-Z) words between separators, hashed."""
-    data = _LOWER[chunk.data]
+    data = lower_case(chunk.data)
     table = np.ones(256, bool)
     table[list(separators)] = False
     inside = table[data]
