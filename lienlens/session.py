@@ -24,7 +24,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.sources.partitionOverwriteMode": "static",  # an overwrite leaves no old partition behind
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,11 +32,15 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 
 def build_session(master: str = "local[*]", app: str = "lienlens",
-                  shuffle_partitions: int = 8, extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, extra: dict[str, str] | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    The number of shuffle partitions stays Spark's own, or the cluster's, unless it is given.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -62,7 +66,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at shared storage (HDFS, S3, ...)")
         current = tempfile.mkdtemp(prefix="lienlens-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, current)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current
@@ -70,7 +73,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or ensure_checkpoint_dir(spark)
+    root = ensure_checkpoint_dir(spark)
     path = os.path.join(root.rstrip("/"), "lienlens", f"{purpose}-{uuid.uuid4().hex[:12]}")
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
