@@ -14,7 +14,7 @@ from lienlens.llm.mixing import mix_documents, with_domain
 from lienlens.llm.quality_classifier import GOOD_FROM, fit_quality, quality_score
 from lienlens.llm.secret_scan import fit_formats, without_secrets
 from lienlens.llm.similarity_join import similar_documents
-from lienlens.llm.tables import read
+from lienlens.llm.tables import read, with_ids
 from lienlens.session import new_work_dir
 
 
@@ -27,13 +27,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each group of near copies."""
     copies = similar_documents(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return with_ids(docs, copies, "left_anti")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that repeat a passage of a benchmark item."""
     hit = benchmark_overlap(docs, read(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    return with_ids(docs, hit, "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

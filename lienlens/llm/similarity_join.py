@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lienlens.llm.components import connected_components
-from lienlens.llm.tables import read, written
+from lienlens.llm.tables import read, with_ids, written
 from lienlens.llm.text_arrays import chunks, shingles, words
 
 SHINGLE_WORDS = 5
@@ -67,7 +67,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
               .groupBy("doc_id").agg(F.sum("size").alias("n_shingles"), F.sum("shared").alias("shared")))
     counts = written(counts)
     possible = counts.where(f"100 * shared >= {percent} * n_shingles").select("doc_id")
-    parts = written(documents.join(possible, "doc_id", "left_semi")
+    parts = written(with_ids(documents, possible)
                     .mapInArrow(partial(_sets, shingle_words=shingle_words), _PARTS))
 
     classes = parts.where("part = 0").groupBy("class_a", "class_b", "n").agg(F.min("doc_id").alias("first_id"))
@@ -114,10 +114,11 @@ def _rarest_places(sets: DataFrame, percent: int) -> DataFrame:
 
     Shingles of one set only come first in that order; they take up places but find nothing.
     """
-    each = sets.select("doc_id", "n", F.explode("tokens").alias("token"))
+    each = sets.select("doc_id", F.explode("tokens").alias("token"))
     common = each.groupBy("token").count().where("count > 1")
-    ordered = each.join(common, "token").groupBy("doc_id", "n").agg(
-        F.array_sort(F.collect_list(F.struct("count", "token"))).alias("common"))
+    ordered = each.join(common, "token").groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("count", "token"))).alias("common"))
+    ordered = ordered.join(sets.select("doc_id", "n").distinct(), "doc_id")
     needed = f"n - int(ceil({percent} * n / 100)) + 1 - (n - size(common))"
     return ordered.select("doc_id", "n", (F.col("n") - F.size("common")).alias("before"), F.posexplode(
         F.expr(f"slice(common, 1, greatest(0, {needed}))")).alias("at", "entry")).select(

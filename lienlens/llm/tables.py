@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lienlens.session import ensure_checkpoint_dir
 
 FOLDS = 5
+MOST_BROADCAST_IDS = 1_000_000
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -25,6 +26,18 @@ def written(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def with_ids(documents: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents whose doc_id is in `ids` (left_semi) or is not (left_anti).
+
+    Up to a million ids are sent to the documents, so that the texts stay where they are; more are
+    joined by a shuffle.
+    """
+    ids = written(ids.select("doc_id"))
+    if ids.count() <= MOST_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return documents.join(ids, "doc_id", how).select(documents.columns)
+
+
 def spans_text(spans: str):
     """`kind:start:end` of every span of an array column, comma-joined in its order."""
     return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
