@@ -37,8 +37,9 @@ BATCH_DOCUMENTS = (1 << 16) - 1
 LEADER_ROUNDS = 2
 SET_PARTS = 8
 
-_FRAGMENTS = "fragment int, ids binary, sizes binary, known binary, singles binary, tokens binary, repeated binary"
-_COUNTS = "doc_id long, size int, shared int"
+_FRAGMENTS = "fragment int, batch long, ids binary, sizes binary, known binary, singles binary, tokens binary, repeated binary"
+_COUNTED = "batch long, ids binary, sizes binary, shared binary"
+_COUNTS = "doc_id long, n_shingles long, shared long"
 _PARTS = "doc_id long, n int, class_a long, class_b long, part int, tokens array<long>"
 
 
@@ -63,14 +64,15 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
         documents = documents.groupBy("doc_id").agg(F.max("text").alias("text"))
     fragments = 1 + (size["bytes"] or 0) // FRAGMENT_TEXT_BYTES
     counts = (documents.mapInArrow(partial(_cut, shingle_words=shingle_words, fragments=fragments), _FRAGMENTS)
-              .groupBy("fragment").applyInArrow(_count_shared, _COUNTS)
-              .groupBy("doc_id").agg(F.sum("size").alias("n_shingles"), F.sum("shared").alias("shared")))
+              .groupBy("fragment").applyInArrow(_count_shared, _COUNTED)
+              .groupBy("batch").applyInArrow(_sum_counts, _COUNTS))
     counts = written(counts)
     possible = counts.where(f"100 * shared >= {percent} * n_shingles").select("doc_id")
     parts = written(with_ids(documents, possible)
                     .mapInArrow(partial(_sets, shingle_words=shingle_words), _PARTS))
 
-    classes = parts.where("part = 0").groupBy("class_a", "class_b", "n").agg(F.min("doc_id").alias("first_id"))
+    classes = written(parts.where("part = 0").groupBy("class_a", "class_b", "n")
+                      .agg(F.min("doc_id").alias("first_id")))  # as a table: the join can then split a large class
     members = (parts.where("part = 0").join(classes, ["class_a", "class_b", "n"])
                .select("doc_id", "first_id"))
     sets = parts.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
@@ -186,16 +188,19 @@ def _fragments(ids: np.ndarray, owners: np.ndarray, tokens: np.ndarray, fragment
         single = own[~many]
         order = np.argsort(single.astype(np.uint16), kind="stable")
         counted = [sizes, np.bincount(own[many], minlength=len(ids)), np.bincount(single, minlength=len(ids))]
-        rows.append([k, ids[here].tobytes(), *(x[here].astype(np.int32).tobytes() for x in counted),
+        rows.append([k, int(ids[0]), ids[here].tobytes(), *(x[here].astype(np.int32).tobytes() for x in counted),
                      part[~many][order].tobytes(), part[many & first[low:high]].tobytes()])
     names = [x.split()[0] for x in _FRAGMENTS.split(", ")]
-    kinds = [pa.int32()] + [pa.binary()] * 6
+    kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 6
     for row in rows:
         yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds)], names)
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
-    """How many shingles of one fragment each document has, and how many of them others have too."""
+    """How many shingles of one fragment each document has, and how many of them others have too.
+
+    Documents stay together in the batches that sent them, so the rows do not multiply with fragments.
+    """
     column = {name: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)] for name, kind in (
         ("ids", np.int64), ("sizes", np.int32), ("known", np.int32), ("singles", np.int32),
         ("tokens", np.uint32), ("repeated", np.uint32))}
@@ -209,9 +214,18 @@ def _count_shared(table: pa.Table) -> pa.Table:
             at = np.minimum(np.searchsorted(shared, tokens), len(shared) - 1)
             np.cumsum(shared[at] == tokens, out=met[1:])
         ends = np.cumsum(singles)
-        counts.append(known + met[ends] - met[ends - singles])
-    return pa.table({"doc_id": np.concatenate(column["ids"]), "size": np.concatenate(column["sizes"]),
-                     "shared": np.concatenate(counts).astype(np.int32)})
+        counts.append((known + met[ends] - met[ends - singles]).astype(np.int32).tobytes())
+    return pa.table({"batch": table.column("batch"), "ids": table.column("ids"), "sizes": table.column("sizes"),
+                     "shared": pa.array(counts, pa.binary())})
+
+
+def _sum_counts(table: pa.Table) -> pa.Table:
+    """Sums the partial counts of one batch of documents over all fragments."""
+    ids, sizes, shared = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
+                          for name, kind in (("ids", np.int64), ("sizes", np.int32), ("shared", np.int32)))
+    ids, at = np.unique(ids, return_inverse=True)
+    return pa.table({"doc_id": ids, "n_shingles": np.bincount(at, sizes).astype(np.int64),
+                     "shared": np.bincount(at, shared).astype(np.int64)})
 
 
 def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
