@@ -24,6 +24,7 @@ BINS = 64
 LEAST_WEIGHT, SHRINKAGE = 5.0, 2.0
 
 _SHARES = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "#*$%&<>", "|", "!", ".,;:?", "\"'()[]{}/\\_=+-@~^`", "\n"]
+STATISTICS = len(_SHARES) + 9
 
 
 @dataclass
@@ -67,7 +68,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_RO
 
     sample = labelled_sample(documents, labels, "quality", rows).select("label", measured("text").alias("x")).toArrow()
     statistics = sample.column("x").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return grow_trees(statistics.reshape(len(sample), -1), sample.column("label").to_numpy().astype(float))
+    return grow_trees(statistics.reshape(-1, STATISTICS), sample.column("label").to_numpy().astype(float))
 
 
 def quality_score(trees: Trees, text: Column) -> Column:
@@ -82,7 +83,7 @@ def quality_score(trees: Trees, text: Column) -> Column:
 def text_statistics(column: pa.Array) -> np.ndarray:
     """One row of statistics for each text."""
     rows = [_statistics(chunk) for chunk in chunks(column)]
-    return np.concatenate(rows) if rows else np.zeros((0, len(_SHARES) + 9), np.float32)
+    return np.concatenate(rows) if rows else np.zeros((0, STATISTICS), np.float32)
 
 
 def _statistics(chunk: Chunk) -> np.ndarray:
