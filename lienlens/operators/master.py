@@ -197,13 +197,13 @@ def build_master_legacy(display: DataFrame, log: DataFrame, filings: DataFrame,
                         covered: Iterable[str] = LEGACY_COVERED) -> DataFrame:
     """Legacy 27-column master over display values (all text but ``days_to_expiry``).
 
-    The representative is the first lien whose raw status lower-cases to
+    The representative is the first lien whose stripped status lower-cases to
     'filed', else the first lien (by id); lien columns are blank unless the
     lookup found liens; ``prio_rank`` is the legacy rank (P2a second, Error
     and no-data last). ``display`` holds the carrier display columns by name.
     """
     m = matched(filings)
-    raw_status = F.lower(F.coalesce(F.col("filing_status"), F.lit("")))
+    raw_status = F.lower(F.coalesce(py_strip("filing_status"), F.lit("")))
     fields = ["alert_priority", "ucc_number", "date_filed", "expires_date", "secured_party",
               "days_to_expiry"]
     rep = m.groupBy(KEY).agg(

@@ -38,12 +38,12 @@ CA_SEARCH_SCHEMA = (
 )
 
 # Error messages recorded for failed lookups.
-MSG_NO_RESPONSE = "timeout_or_network"
-MSG_API_ERROR = "api_error"
-MSG_NAME_TOO_SHORT = "nombre demasiado corto para el portal (min 3 chars)"
-MSG_SEARCH_FAILED = "busqueda fallida tras reintentos"
-MSG_PAGE_FAILED_PREFIX = "paginacion fallida en offset "
-MSG_TRUNCATED = "busqueda truncada: 1000 o mas candidatos sin coincidencia"
+MSG_NO_RESPONSE = "no reply"
+MSG_API_ERROR = "registry reported an error"
+MSG_NAME_TOO_SHORT = "name too short to search (3 characters or more)"
+MSG_SEARCH_FAILED = "search failed"
+MSG_PAGE_FAILED_PREFIX = "page failed at offset "
+MSG_TRUNCATED = "search cut off: 1000 or more candidates, none matching"
 
 CA_MIN_NAME_CHARS = 3
 CA_MAX_CANDIDATES = 1000
@@ -171,12 +171,12 @@ def flatten_ca_search(resp: DataFrame) -> DataFrame:
     """One row per candidate entry on every valid CA search page (no de-duplication)."""
     pages = ca_search_rows(resp).where("valid")
     cands = pages.select("run_id", "dot_number", "legal_name_searched", "page_offset",
-                         "scraped_at", F.explode("js.rows").alias("record_id", "r"))
+                         "scraped_at", F.posexplode("js.rows").alias("page_place", "record_id", "r"))
     party = F.get(_as_list(F.col("r.SEC_PARTY")), 0)
     party_name, party_location = split_last(party)
     rtype = F.col("r.RECORD_TYPE")
     return cands.select(
-        "run_id", "dot_number", "page_offset", "record_id",
+        "run_id", "dot_number", "page_offset", "page_place", "record_id",
         F.col("r.RECORD_NUM").alias("ucc_number"),
         _as_list(F.col("r.TITLE")).alias("titles"),
         party_name.alias("party_name"), party_location.alias("party_location"),
@@ -275,25 +275,26 @@ def lookup_outcomes(resp: DataFrame) -> DataFrame:
 def lookup_filings(resp: DataFrame) -> DataFrame:
     """Filings each lookup found, in a common shape for FL and CA.
 
-    ``seq`` orders a lookup's filings (FL hit position; CA page, then record id).
+    ``seq`` orders a lookup's filings (FL hit position; CA page, then place on it).
     """
     fl = filing_detail_enrich(dedupe_search_hits(flatten_fl_search(resp)), flatten_fl_detail(resp))
     fl_rows = fl.select(
         "run_id", "dot_number", F.lit("FL").alias("state_registry"),
-        F.struct(F.lit(0).alias("page"), F.col("pos").cast("string").alias("item")).alias("seq"),
+        F.struct(F.lit(0).alias("page"), F.col("pos").cast("int").alias("item")).alias("seq"),
         "ucc_number", "date_filed", "expires_date", "secured_party",
         F.col("party_addr").alias("secured_party_addr"),
         F.lit(None).cast("string").alias("secured_party_type"),
         "filing_type", F.col("status").alias("filing_status"),
     )
     ca = registry_name_match(flatten_ca_search(resp))
+    # A page lists its candidates in delivered order.
     ca_first = ca.groupBy("run_id", "dot_number", "record_id").agg(
         F.min(F.struct("page_offset", *[c for c in ca.columns if c not in
                                        ("run_id", "dot_number", "record_id", "page_offset")])).alias("c"))
     ca_rows = ca_first.select(
         "run_id", "dot_number", F.lit("CA").alias("state_registry"),
         F.struct(F.coalesce(F.col("c.page_offset"), F.lit(0)).alias("page"),
-                 F.col("record_id").alias("item")).alias("seq"),
+                 F.col("c.page_place").alias("item")).alias("seq"),
         F.col("c.ucc_number").alias("ucc_number"), F.col("c.filing_date").alias("date_filed"),
         F.col("c.lapse_date").alias("expires_date"), F.col("c.party_name").alias("secured_party"),
         F.col("c.party_location").alias("secured_party_addr"),

@@ -17,7 +17,7 @@ from lienlens.functions.text import (
 from lienlens.operators import census as oc
 from lienlens.operators.ordering import with_position
 from lienlens.plans.common import (
-    carriers, sql_active_raw, sql_lenient, sql_name, sql_strip, sql_typed, sql_typed_carriers,
+    carriers, sql_active_raw, sql_latest, sql_lenient, sql_name, sql_strip, sql_typed, sql_typed_carriers,
 )
 from lienlens.schema import (
     CARRIER_COLUMNS, CARRIER_PREVIEW_COLUMNS, CENSUS_COLUMNS, QUANTITY_COLUMNS,
@@ -63,8 +63,7 @@ def census_watermark(spark: SparkSession, base_dir: str, cap: str | None = None)
 def census_delta_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows an incremental refresh would bring (raw date text at or after the watermark)."""
     delta, state = tables.census_delta(spark, base_dir), tables.pull_state(spark, base_dir)
-    wm = oc.watermark_value(state)
-    return delta.agg(F.count_if(F.col("mcs150_date") >= wm).cast("bigint").alias("n"))
+    return oc.since_watermark(delta, state).agg(F.count("*").alias("n"))
 
 
 def census_since_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -329,10 +328,10 @@ def state_summary(spark: SparkSession, base_dir: str,
 
 
 def carrier_search(spark: SparkSession, base_dir: str, term: str = "TRUCK") -> DataFrame:
-    """Carriers whose name contains the term, key starts with it or city starts with it."""
+    """Carriers whose name contains the term, key starts with it or city starts with it; names as stored."""
     if not term:
         raise ValueError("search term must be non-empty")
-    c = carriers(spark, base_dir, ["legal_name", "phy_city"])
+    c = oc.latest_raw(oc.active_raw(tables.census_raw(spark, base_dir)), ["legal_name", "phy_city"])
     hit = (F.upper(py_strip("legal_name")).contains(term.upper())
            | F.col("dot_number").startswith(term)
            | F.lower(F.col("phy_city")).startswith(term.lower()))
@@ -343,7 +342,7 @@ def carrier_search(spark: SparkSession, base_dir: str, term: str = "TRUCK") -> D
 
 def class_filter(spark: SparkSession, base_dir: str, value: str = "AUTHORIZED FOR HIRE") -> DataFrame:
     """Carriers whose ';'-separated class list holds ``value`` as a whole item."""
-    c = carriers(spark, base_dir, ["legal_name", "classdef"])
+    c = oc.latest_raw(oc.active_raw(tables.census_raw(spark, base_dir)), ["legal_name", "classdef"])
     items = F.split(F.col("classdef"), ";")
     return c.where(F.coalesce(F.exists(items, lambda x: py_strip(x) == value), F.lit(False))).select(
         "dot_number", "legal_name", "classdef")
@@ -473,7 +472,7 @@ UNION ALL SELECT 'TOTAL', t, CASE WHEN t > 0 THEN 100.0 ELSE 0.0 END FROM tot
 
 CARRIER_SEARCH_SQL = f"""
 WITH m AS (
-  SELECT dot_number, legal_name, phy_city FROM ({sql_typed_carriers(['dot_number', 'legal_name', 'phy_city'])})
+  SELECT dot_number, legal_name, phy_city FROM ({sql_latest(sql_active_raw())})
   WHERE contains(upper({sql_strip('legal_name')}), 'TRUCK') OR starts_with(dot_number, 'TRUCK')
      OR starts_with(lower(phy_city), 'truck'))
 SELECT *, (SELECT count(*) FROM m) AS hits FROM m
@@ -481,7 +480,7 @@ SELECT *, (SELECT count(*) FROM m) AS hits FROM m
 
 CLASS_FILTER_SQL = f"""
 SELECT dot_number, legal_name, classdef
-FROM ({sql_typed_carriers(['dot_number', 'legal_name', 'classdef'])})
+FROM ({sql_latest(sql_active_raw())})
 WHERE coalesce(list_contains(list_transform(string_split(classdef, ';'), lambda x: {sql_strip('x')}),
                              'AUTHORIZED FOR HIRE'), false)
 """

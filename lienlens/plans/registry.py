@@ -44,7 +44,7 @@ def flatten_fl_detail(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flatten_ca_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rg.flatten_ca_search(_responses(spark, base_dir)).drop("legal_name_searched", "scraped_at")
+    return rg.flatten_ca_search(_responses(spark, base_dir)).drop("legal_name_searched", "scraped_at", "page_place")
 
 
 def dedupe_search_hits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,8 +207,15 @@ def bulk_registry_linkage(spark: SparkSession, base_dir: str, state: str = "CA")
         "dot_number", match_key("legal_name").alias("key")).where(F.col("key") != "")
     liens = lien_title_keys(tables.lien_extract(spark, base_dir))
     j = carriers.join(liens, "key", "inner")
-    return j.select("dot_number", "record_num",
-                    F.lower(py_strip("status")).alias("status")).distinct()
+    return j.select("dot_number", "record_num", F.lower(py_strip("status")).alias("status"))
+
+
+def lookup_run_lenders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Liens found by each lookup run and registry, per type of lender."""
+    scored, filings = rg.score_lookups(rg.landed(_responses(spark, base_dir)))
+    found = filings.join(scored.where("status <> 'error'").select(*rg.LOOKUP), rg.LOOKUP, "left_semi")
+    return found.groupBy("run_id", "state_registry", classify_lender("secured_party").alias("party_type")).agg(
+        F.count("*").alias("n"))
 
 
 # ------------------------------------------------------------------ scoped filings
@@ -225,7 +232,7 @@ def filings_for_state(spark: SparkSession, base_dir: str, state: str = "CA") ->
 
 def replace_state_rows(filings: DataFrame, raw: DataFrame, new: DataFrame, state: str) -> DataFrame:
     """Filings with one state's rows replaced by ``new``; every other state unchanged."""
-    in_state = raw.where(py_strip("phy_state") == state).select("dot_number").distinct()
+    in_state = raw.where(py_strip("phy_state") == state).select("dot_number")
     old = filings.join(in_state, "dot_number", "left_anti")
     return old.select(*FILING_COLUMNS).unionByName(new.select(*FILING_COLUMNS))
 
@@ -235,7 +242,7 @@ def replace_state(spark: SparkSession, base_dir: str, state: str = "CA",
     """Replace one state's stored filings with a fresh set and write a new version."""
     raw = tables.census_raw(spark, base_dir)
     filings = tables.ucc_filings(spark, base_dir)
-    in_state = raw.where(py_strip("phy_state") == state).select("dot_number").distinct()
+    in_state = raw.where(py_strip("phy_state") == state).select("dot_number")
     fresh = filings.join(in_state, "dot_number", "left_semi").where(F.col("state_registry") == state)
     result = replace_state_rows(filings, raw, fresh, state)
     root = out_dir or new_work_dir(spark, "replace_state")

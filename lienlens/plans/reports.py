@@ -69,7 +69,7 @@ def coverage_by_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     per_state = c.groupBy(F.col("phy_state").alias("code")).agg(
         F.count(F.lit(1)).cast("bigint").alias("carriers"))
-    j = by_code.join(per_state, "code", "full_outer").select(
+    j = by_code.join(per_state, "code", "left").select(
         "code", F.coalesce("carriers", F.lit(0)).cast("bigint").alias("carriers"),
         *[F.coalesce(x, F.lit(0)).cast("bigint").alias(x) for x in ("found", "not_found", "error")])
     searched = F.col("found") + F.col("not_found") + F.col("error")
@@ -243,7 +243,7 @@ by_code AS (SELECT code, count(*) FILTER (WHERE status = 'found') AS found,
 per_state AS (SELECT phy_state AS code, count(*) AS carriers FROM c GROUP BY phy_state),
 j AS (SELECT code, coalesce(carriers, 0) AS carriers, coalesce(found, 0) AS found,
              coalesce(not_found, 0) AS not_found, coalesce(error, 0) AS error
-      FROM by_code FULL OUTER JOIN per_state USING (code))
+      FROM by_code LEFT JOIN per_state USING (code))
 SELECT *, CASE WHEN carriers > 0 THEN {_pct_sql('found + not_found + error', 'carriers')} END AS pct FROM j
 """
 
