@@ -51,16 +51,19 @@ def type_carriers(raw: DataFrame, columns: Iterable[str] = CARRIER_COLUMNS) -> D
     return raw.select(*[typed_column(c) for c in columns])
 
 
-def latest_typed(raw_rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Type raw rows and keep one per carrier: the greatest stripped ``mcs150_date`` text.
+def latest_typed(raw_rows: DataFrame, columns: Iterable[str] | None = None, source: str | None = None) -> DataFrame:
+    """Keep one raw row per carrier, the greatest stripped ``mcs150_date`` text, and type it.
 
     ``columns`` limits the typed output (``dot_number`` is always kept), so a
-    job that needs a few columns reads only those from the files.
+    job that needs a few columns reads only those from the files. ``source``
+    names a column that comes before the date: its greatest value wins.
     """
-    wanted = _with_key(columns)
-    typed = raw_rows.select(py_strip("mcs150_date").alias("_ord"),
-                            *[typed_column(c) for c in wanted])
-    return _latest_from(typed)
+    rest = [c for c in _with_key(columns) if c != KEY]
+    # Ties are broken by the whole row, so the choice is stable across runs and task retries.
+    order = [F.col(source).alias("_source")] if source else []
+    newest = F.max(F.struct(*order, py_strip("mcs150_date").alias("_ord"), *rest))
+    return raw_rows.groupBy(typed_column(KEY)).agg(newest.alias("_w")).select(
+        KEY, *[typed_column(c, F.col(f"_w.{c}")) for c in rest])
 
 
 def _with_key(columns: Iterable[str] | None) -> list[str]:
@@ -111,11 +114,12 @@ def refresh_carriers(base_raw: DataFrame, delta_raw: DataFrame,
 
     A qualifying delta row beats any base row of the same carrier; within one
     source the newest form date wins. A carrier deactivated in the delta keeps
-    its base row, because inactive rows never qualify.
+    its base row, because inactive rows never qualify. Both pulls go through one
+    shuffle, and only the winning rows are typed.
     """
-    base = carriers_from_census(base_raw, states, columns)
-    incoming = carriers_from_census(delta_raw, states, columns)
-    return upsert_by_key(base, incoming)
+    base = active_raw(base_raw, states).withColumn("_pull", F.lit(0))
+    delta = active_raw(delta_raw, states).withColumn("_pull", F.lit(1))
+    return latest_typed(base.unionByName(delta), columns, source="_pull")
 
 
 def merge_delta_raw(base_raw: DataFrame, delta_raw: DataFrame, key: str = KEY) -> DataFrame:

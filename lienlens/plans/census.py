@@ -93,10 +93,8 @@ def carriers_typed(spark: SparkSession, base_dir: str) -> DataFrame:
 def carrier_keyed_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the typed incremental pull into carriers and store the result."""
     root = out_dir or new_work_dir(spark, "carrier_upsert")
-    base = oc.carriers_from_census(tables.census_raw(spark, base_dir))
-    incoming = oc.carriers_from_census(tables.census_delta(spark, base_dir))
     path = os.path.join(root, "carriers")
-    write_carriers(oc.upsert_by_key(base, incoming), path)
+    write_carriers(oc.refresh_carriers(tables.census_raw(spark, base_dir), tables.census_delta(spark, base_dir)), path)
     return spark.read.parquet(path).select(*CARRIER_PREVIEW_COLUMNS)
 
 

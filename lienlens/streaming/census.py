@@ -43,13 +43,11 @@ def init_store(base_raw: DataFrame, store_dir: str,
 def batch_upserts(batch: DataFrame, batch_id: int,
                   states: Iterable[str] = COVERED_STATES) -> DataFrame:
     """The batch's newest typed row per carrier, with its order key and batch id."""
-    rows = active_raw(batch, states).select(
-        py_strip("mcs150_date").alias("_ord"), *[typed_column(c) for c in CARRIER_COLUMNS])
     rest = [c for c in CARRIER_COLUMNS if c != KEY]
-    win = F.max(F.struct("_ord", *rest)).alias("_w")
-    return rows.groupBy(KEY).agg(win).select(
+    win = F.max(F.struct(py_strip("mcs150_date").alias("_ord"), *rest)).alias("_w")
+    return active_raw(batch, states).groupBy(typed_column(KEY)).agg(win).select(
         KEY, F.col("_w._ord").alias("_ord"), F.lit(batch_id).cast("long").alias("_batch"),
-        *[F.col(f"_w.{c}").alias(c) for c in rest])
+        *[typed_column(c, F.col(f"_w.{c}")) for c in rest])
 
 
 def batch_watermark(batch: DataFrame) -> DataFrame:
