@@ -1,25 +1,25 @@
 """Publish the master and the stored filings as one new version.
 
-Readers never see an empty or half-written table:
+Every published table is one folder with a part for each version. A reader's
+view shows the part of the newest version in the table of commits:
 
 1. every table of the version (master, filings and the serving aggregates) is
-   written under a fresh version folder;
-2. a commit marker is written into that folder last;
-3. each table is registered in the catalog under a versioned name, its
-   partitions are recovered and its statistics computed;
-4. one ``CREATE OR REPLACE VIEW`` per table switches readers to the new version.
-
-If any write fails, no marker exists and the views still point at the previous
-version, which stays readable. :func:`current_version` finds the newest
-committed version by reading the markers alone, so a reader outside the session
-that built it (or after a crash between steps 2 and 4) still finds it.
+   written and its partitions and statistics are brought up to date; no view
+   shows it yet;
+2. one row is added to the table of commits, which switches all views at once.
+
+If anything before the commit fails, the views stay on the previous version.
+:func:`current_version` and :func:`read_published` need only the files, so a
+reader in another session finds the same version. A session that has read the
+views before another one publishes sees the new version after ``REFRESH TABLE``
+on the table of commits.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
-import re
 import uuid
 from collections.abc import Callable
 
@@ -33,11 +33,8 @@ from lienlens.schema import FILING_COLUMNS
 from lienlens.session import CHECKPOINT_CONF, ensure_checkpoint_dir
 from lienlens.sources import tables
 
-VERSIONS = "versions"
-COMMIT_MARKER = "_committed"
-# Catalog and view names of the published tables.
-SERVING_TABLES = ("master", "ucc_filings", "priority_counts", "state_counts", "top_parties",
-                  "coverage_by_state")
+COMMITS = "commits"
+VERSION = "version"
 PARTITION_COLUMNS = {"master": "phy_state", "ucc_filings": "state_registry"}
 
 
@@ -55,12 +52,14 @@ def _new_version_name(now: dt.datetime | None = None) -> str:
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Name of the newest committed version under ``root`` (None when there is none)."""
     try:
-        markers = spark.read.json(os.path.join(root, VERSIONS, "*", COMMIT_MARKER))
+        commits = spark.read.parquet(os.path.join(root, COMMITS))
     except AnalysisException:
         return None
-    if "version" not in markers.columns:
-        return None
-    return markers.agg(F.max("version")).first()[0]
+    return commits.agg(F.max(VERSION)).first()[0]
+
+
+def _part(root: str, name: str, version: str) -> str:
+    return os.path.join(root, name, f"{VERSION}={version}")
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,27 +67,12 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(os.path.join(root, VERSIONS, version, name))
-
+    return spark.read.parquet(_part(root, name, version))
 
-def _catalog_name(name: str, version: str) -> str:
-    return f"{name}_{re.sub(r'[^0-9a-zA-Z]', '_', version)}"
 
-
-def switch_views(spark: SparkSession, root: str, version: str, names=SERVING_TABLES,
-                 analyze: bool = True) -> None:
-    """Register the version's tables, compute their statistics, then point the views at them."""
-    base = os.path.join(root, VERSIONS, version)
-    for name in names:
-        table = _catalog_name(name, version)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet "
-                  f"LOCATION '{os.path.join(base, name)}'")
-        if name in PARTITION_COLUMNS:
-            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        if analyze:
-            spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
-    for name in names:
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {_catalog_name(name, version)}")
+def _catalog_name(name: str, root: str) -> str:
+    """Catalog name of a table with all its versions; roots do not share tables."""
+    return f"{name}_versions_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
 
 
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -98,29 +82,55 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     w.parquet(path)
 
 
+def _register(spark: SparkSession, root: str, name: str) -> None:
+    """Bring the catalog's partitions and statistics of one table up to date."""
+    table = _catalog_name(name, root)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{os.path.join(root, name)}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {table}")
+    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
+
+
+def _commit(spark: SparkSession, root: str, version: str) -> None:
+    """Add the version to the table of commits: the one step that readers notice."""
+    row = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc).isoformat())],
+                                f"{VERSION} string, committed_at string")
+    path, table = os.path.join(root, COMMITS), _catalog_name(COMMITS, root)
+    row.coalesce(1).write.mode("append").parquet(path)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {table}")
+
+
+def _define_view(spark: SparkSession, root: str, name: str) -> None:
+    """The view of a table; its text is the same for every version."""
+    newest = f"SELECT max({VERSION}) FROM {_catalog_name(COMMITS, root)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * EXCEPT ({VERSION}) FROM {_catalog_name(name, root)} "
+              f"WHERE {VERSION} = ({newest})")
+
+
 def publish(spark: SparkSession, master_rows: DataFrame, filings: DataFrame, root: str,
             aggregates: Callable[[DataFrame, DataFrame], dict[str, DataFrame]]) -> str:
-    """Write one version (duplicate keys dropped), commit it and switch the views to it.
+    """Write one version (duplicate keys dropped) and commit it, which switches the views to it.
 
     ``aggregates`` derives the serving tables from the master and filings as
     written, so every table of a version describes the same rows.
     """
     version = _new_version_name()
-    base = os.path.join(root, VERSIONS, version)
     # A key repeated by an upstream fault keeps one row.
     one_master = master_rows.dropDuplicates(["dot_number"])
     one_filing = filings.dropDuplicates(["id"]).select(*FILING_COLUMNS)
-    _write(one_master, os.path.join(base, "master"), PARTITION_COLUMNS["master"])
-    _write(one_filing, os.path.join(base, "ucc_filings"), PARTITION_COLUMNS["ucc_filings"])
-    written_master = spark.read.parquet(os.path.join(base, "master"))
-    written_filings = spark.read.parquet(os.path.join(base, "ucc_filings"))
-    aggs = aggregates(written_master, written_filings)
+    _write(one_master, _part(root, "master", version), PARTITION_COLUMNS["master"])
+    _write(one_filing, _part(root, "ucc_filings", version), PARTITION_COLUMNS["ucc_filings"])
+    aggs = aggregates(spark.read.parquet(_part(root, "master", version)),
+                      spark.read.parquet(_part(root, "ucc_filings", version)))
     for name, agg in aggs.items():
-        _write(agg, os.path.join(base, name))
-    marker = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc).isoformat())],
-                                   "version string, committed_at string")
-    marker.coalesce(1).write.mode("errorifexists").json(os.path.join(base, COMMIT_MARKER))
-    switch_views(spark, root, version, ("master", "ucc_filings", *aggs))
+        _write(agg, _part(root, name, version))
+    names = ("master", "ucc_filings", *aggs)
+    for name in names:
+        _register(spark, root, name)
+    _commit(spark, root, version)
+    for name in names:
+        _define_view(spark, root, name)
     return version
 
 
@@ -133,6 +143,7 @@ def serving_aggregates(published_master: DataFrame,
         "state_counts": published_master.groupBy("phy_state").agg(
             F.count(F.lit(1)).cast("bigint").alias("n")),
         "top_parties": reports.top_parties_of(published_filings),
+        "secured_parties": reports.secured_parties_of(published_filings),
     }
 
 
@@ -147,7 +158,7 @@ def master_publish(spark: SparkSession, base_dir: str, root: str | None = None)
                 "coverage_by_state": reports.coverage_by_state(spark, base_dir)}
 
     version = publish(spark, m, tables.ucc_filings(spark, base_dir), root, aggregates)
-    return spark.read.parquet(os.path.join(root, VERSIONS, version, "priority_counts"))
+    return spark.read.parquet(_part(root, "priority_counts", version))
 
 
 def jdbc_bulk_load(spark: SparkSession, base_dir: str, url: str | None = None,

@@ -140,12 +140,16 @@ def top_parties_approx(spark: SparkSession, base_dir: str, rsd: float = 0.02) ->
         F.approx_count_distinct("dot_number", rsd).cast("bigint").alias("carriers"))
 
 
-def secured_parties(spark: SparkSession, base_dir: str) -> DataFrame:
-    parties = lien_parties(tables.ucc_filings(spark, base_dir))
-    return parties.groupBy("party", "secured_party_type").agg(
+def secured_parties_of(filings: DataFrame) -> DataFrame:
+    """Lenders of the given filings by stored type, with the distinct carriers they hold liens on."""
+    return lien_parties(filings).groupBy("party", "secured_party_type").agg(
         F.count_distinct("dot_number").cast("bigint").alias("carriers"))
 
 
+def secured_parties(spark: SparkSession, base_dir: str) -> DataFrame:
+    return secured_parties_of(tables.ucc_filings(spark, base_dir))
+
+
 def party_type(stored: Column, party: Column) -> Column:
     """Stored lender type when present, else the keyword class of the name."""
     return F.when(~is_blank(stored), stored).otherwise(classify_lender(party))

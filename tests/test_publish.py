@@ -34,6 +34,31 @@ def test_publish_switches_and_survives_a_failed_write(spark, sf, scratch_dir):
     publish.master_publish(spark, sf, root)
     assert publish.current_version(spark, root) > first
     assert spark.table("ucc_filings").count() == tables.ucc_filings(spark, sf).count()
+    assert_same_rows(spark.table("secured_parties"), sf, reports.SECURED_PARTIES_SQL)
+
+
+def test_views_switch_together_at_the_commit(spark, sf, scratch_dir, monkeypatch):
+    root = os.path.join(scratch_dir, "published")
+    m, filings = master(spark, sf, full=True, as_of=None), tables.ucc_filings(spark, sf)
+    publish.publish(spark, m, filings, root, publish.serving_aggregates)
+    before = {name: spark.table(name).count() for name in ("master", "ucc_filings", "secured_parties")}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    smaller = m.where("phy_state = 'FL'"), filings.where("state_registry = 'FL'")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(publish, "_commit", stop)  # all tables are written, none is committed
+        publish.publish(spark, *smaller, root, publish.serving_aggregates)
+    assert {name: spark.table(name).count() for name in before} == before
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(publish, "_define_view", stop)  # committed, but stopped right after
+        publish.publish(spark, *smaller, root, publish.serving_aggregates)
+    after = {name: spark.table(name).count() for name in before}
+    assert after["master"] == smaller[0].count() < before["master"]
+    assert after["ucc_filings"] == smaller[1].count() < before["ucc_filings"]
+    assert after["secured_parties"] < before["secured_parties"]
 
 
 def test_publish_drops_repeated_keys(spark, odd, scratch_dir):
