@@ -2,7 +2,8 @@
 
 A *lookup* is one search of one carrier in one registry during one run:
 ``(run_id, dot_number, state_registry)``. Its replies land as rows of JSON
-text: FL search and detail replies, and CA search pages. All parsing uses
+text: FL search and detail replies, and CA search pages. :func:`landed` parses
+each of them once; every other function takes the parsed replies. Parsing uses
 ``from_json`` with fixed schemas, so it runs inside the JVM; broken JSON is
 detected with ``try_parse_json`` so that a cut-off reply is an error and
 never looks like an empty search (which would read as "no lien").
@@ -52,13 +53,23 @@ ADDRESS_CHARS = 300
 
 
 def landed(responses: DataFrame) -> DataFrame:
-    """Landed replies with exact repeats counted once."""
-    return responses.dropDuplicates()
+    """Parsed replies, exact repeats counted once.
 
+    ``body`` gives way to ``valid`` (it is JSON) and to ``fl_search``,
+    ``fl_detail`` or ``ca_search`` by the kind of reply. Repeats are told by a
+    digest of the body, so its text is never shuffled.
+    """
+    kept = [c for c in responses.columns if c != "body"]
+
+    def parsed(registry: str, kind: str, schema: str) -> Column:
+        return F.when((F.col("state_registry") == registry) & (F.col("kind") == kind), F.from_json("body", schema))
 
-def _valid_json(body: str | Column = "body") -> Column:
-    b = F.col(body) if isinstance(body, str) else body
-    return b.isNotNull() & F.try_parse_json(b).isNotNull()
+    return responses.select(
+        *kept, F.sha2("body", 256).alias("_digest"), F.try_parse_json("body").isNotNull().alias("valid"),
+        parsed("FL", "search", FL_SEARCH_SCHEMA).alias("fl_search"),
+        parsed("FL", "detail", FL_DETAIL_SCHEMA).alias("fl_detail"),
+        parsed("CA", "search", CA_SEARCH_SCHEMA).alias("ca_search"),
+    ).dropDuplicates([*kept, "_digest"]).drop("_digest")
 
 
 def _as_list(text: Column) -> Column:
@@ -70,19 +81,15 @@ def _as_list(text: Column) -> Column:
 
 # --------------------------------------------------------------------- FL
 
-def fl_search_rows(resp: DataFrame) -> DataFrame:
-    """FL search replies with parse flags: ``valid``, ``not_ok``, ``message``, ``js``."""
-    rows = resp.where((F.col("state_registry") == "FL") & (F.col("kind") == "search"))
-    js = F.from_json("body", FL_SEARCH_SCHEMA)
-    return rows.select("*", _valid_json().alias("valid"), js.alias("js")).select(
-        "*", (F.col("valid") & F.coalesce(F.col("js.notOk"), F.lit(False))).alias("not_ok"))
+def _accepted(reply: str) -> Column:
+    """The reply is JSON and the registry did not report an error in it."""
+    return F.col("valid") & F.col(reply).isNotNull() & ~F.coalesce(F.col(f"{reply}.notOk"), F.lit(False))
 
 
-def flatten_fl_search(resp: DataFrame) -> DataFrame:
+def flatten_fl_search(replies: DataFrame) -> DataFrame:
     """One row per debtor hit of valid, successful FL searches (0-based ``pos``)."""
-    ok = fl_search_rows(resp).where(F.col("valid") & ~F.col("not_ok"))
-    hits = ok.select("run_id", "dot_number", "scraped_at",
-                     F.posexplode("js.payload.debtors").alias("pos", "d"))
+    hits = replies.where(_accepted("fl_search")).select(
+        "run_id", "dot_number", "scraped_at", F.posexplode("fl_search.payload.debtors").alias("pos", "d"))
     return hits.select(
         "run_id", "dot_number", F.col("pos").cast("int").alias("pos"),
         F.col("d.uccNumber").alias("ucc_number"), F.col("d.status").alias("status"),
@@ -105,17 +112,12 @@ def dedupe_search_hits(hits: DataFrame) -> DataFrame:
             .select("run_id", "dot_number", "ucc_number", "h.*"))
 
 
-def flatten_fl_detail(resp: DataFrame) -> DataFrame:
+def flatten_fl_detail(replies: DataFrame) -> DataFrame:
     """Detail values per (run_id, dot_number, ucc_number) from valid, successful FL details."""
-    rows = resp.where((F.col("state_registry") == "FL") & (F.col("kind") == "detail")
-                      & _valid_json())
-    js = F.from_json("body", FL_DETAIL_SCHEMA)
-    parsed = rows.select("run_id", "dot_number", "ucc_number", "scraped_at", js.alias("js")).where(
-        ~F.coalesce(F.col("js.notOk"), F.lit(False)))
-    p = F.col("js.payload")
+    p = F.col("fl_detail.payload")
     first_party = F.get(p.getField("secureds"), 0)
     street = F.split(first_party.getField("address"), " / ", 2).getItem(0)
-    out = parsed.select(
+    out = replies.where(_accepted("fl_detail")).select(
         "run_id", "dot_number", "ucc_number", "scraped_at",
         iso_to_mdy(p.getField("fileDate")).alias("date_filed"),
         iso_to_mdy(p.getField("expirationDate")).alias("expires_date"),
@@ -161,17 +163,11 @@ def filing_detail_enrich(hits: DataFrame, details: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- CA
 
-def ca_search_rows(resp: DataFrame) -> DataFrame:
-    rows = resp.where((F.col("state_registry") == "CA") & (F.col("kind") == "search"))
-    return rows.select("*", _valid_json().alias("valid"),
-                       F.from_json("body", CA_SEARCH_SCHEMA).alias("js"))
-
-
-def flatten_ca_search(resp: DataFrame) -> DataFrame:
+def flatten_ca_search(replies: DataFrame) -> DataFrame:
     """One row per candidate entry on every valid CA search page (no de-duplication)."""
-    pages = ca_search_rows(resp).where("valid")
-    cands = pages.select("run_id", "dot_number", "legal_name_searched", "page_offset",
-                         "scraped_at", F.posexplode("js.rows").alias("page_place", "record_id", "r"))
+    cands = replies.where("valid").select(
+        "run_id", "dot_number", "legal_name_searched", "page_offset", "scraped_at",
+        F.posexplode("ca_search.rows").alias("page_place", "record_id", "r"))
     party = F.get(_as_list(F.col("r.SEC_PARTY")), 0)
     party_name, party_location = split_last(party)
     rtype = F.col("r.RECORD_TYPE")
@@ -207,77 +203,44 @@ def registry_name_match(candidates: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- lookups
 
-def lookup_outcomes(resp: DataFrame) -> DataFrame:
-    """One row per lookup: status (found, not_found, error), n_filings, error_msg,
-    the lookup time (latest reply) and the searched name."""
-    ident = resp.groupBy(*LOOKUP).agg(
+def _lookup_facts(replies: DataFrame) -> DataFrame:
+    """One row per lookup: its time (latest reply), the searched name, and what its search replies say."""
+    is_search = F.col("kind") == "search"
+    refused = F.col("valid") & F.coalesce(F.col("fl_search.notOk"), F.lit(False))
+    message = F.coalesce(F.col("fl_search.friendlyMessageSummary"), F.lit(MSG_API_ERROR)).alias("message")
+    return replies.groupBy(*LOOKUP).agg(
         F.max("scraped_at").alias("scraped_at"),
         F.max("legal_name_searched").alias("legal_name_searched"),
-        F.count_if(F.col("kind") == "search").alias("n_search_rows"),
+        F.count_if(is_search).alias("n_searches"),
+        F.min(F.when(is_search & ~F.col("valid"), F.coalesce("page_offset", F.lit(0)))).alias("failed_offset"),
+        F.min(F.when(refused, F.struct("scraped_at", message))).getField("message").alias("refusal"),
+        F.coalesce(F.sum(F.when(F.col("valid") & F.col("ca_search.rows").isNotNull(), F.size("ca_search.rows"))),
+                   F.lit(0)).alias("n_candidates"),
     )
 
-    # FL: any failed search reply, or the registry said notOk.
-    fl = fl_search_rows(resp).groupBy(*LOOKUP).agg(
-        F.bool_or(~F.col("valid")).alias("fl_failed"),
-        F.bool_or(F.col("not_ok")).alias("fl_not_ok"),
-        F.min(F.when(F.col("not_ok"), F.struct(
-            "scraped_at", F.coalesce(F.col("js.friendlyMessageSummary"), F.lit(MSG_API_ERROR)).alias("m")
-        ))).getField("m").alias("fl_msg"),
-    )
-    fl_filings = dedupe_search_hits(flatten_fl_search(resp)).groupBy("run_id", "dot_number").agg(
-        F.count(F.lit(1)).alias("fl_n"))
-
-    # CA: any failed page, and the candidates of the valid pages.
-    ca_pages = ca_search_rows(resp)
-    ca = ca_pages.groupBy(*LOOKUP).agg(
-        F.min(F.when(~F.col("valid"), F.coalesce(F.col("page_offset"), F.lit(0)))).alias("ca_failed_offset"),
-    )
-    cands = flatten_ca_search(resp)
-    ca_counts = cands.groupBy("run_id", "dot_number").agg(
-        F.count(F.lit(1)).alias("ca_candidates"),
-        F.count_distinct(F.when(titles_match(F.col("titles"), F.col("legal_name_searched")),
-                                F.col("record_id"))).alias("ca_n"),
-    )
 
-    j = (ident.join(fl, LOOKUP, "left").join(ca, LOOKUP, "left")
-         .join(fl_filings.withColumn("state_registry", F.lit("FL")), LOOKUP, "left")
-         .join(ca_counts.withColumn("state_registry", F.lit("CA")), LOOKUP, "left"))
-
-    is_fl = F.col("state_registry") == "FL"
-    is_ca = F.col("state_registry") == "CA"
+def _error_message(n_found: Column) -> Column:
+    """Why a lookup failed, from its facts; NULL for one that did not."""
+    is_fl, is_ca = F.col("state_registry") == "FL", F.col("state_registry") == "CA"
     name_len = F.length(py_strip(F.coalesce(F.col("legal_name_searched"), F.lit(""))))
-    n_found = F.when(is_fl, F.coalesce("fl_n", F.lit(0))).otherwise(F.coalesce("ca_n", F.lit(0)))
-    no_search = F.col("n_search_rows") == 0
-
-    error_msg = (
-        F.when(is_fl & (F.coalesce("fl_failed", F.lit(False)) | no_search), F.lit(MSG_NO_RESPONSE))
-        .when(is_fl & F.coalesce("fl_not_ok", F.lit(False)), F.col("fl_msg"))
+    no_search, failed = F.col("n_searches") == 0, F.col("failed_offset")
+    return (
+        F.when(is_fl & (failed.isNotNull() | no_search), F.lit(MSG_NO_RESPONSE))
+        .when(is_fl, F.col("refusal"))
         .when(is_ca & (name_len < CA_MIN_NAME_CHARS), F.lit(MSG_NAME_TOO_SHORT))
-        .when(is_ca & (no_search | (F.col("ca_failed_offset") == 0)), F.lit(MSG_SEARCH_FAILED))
-        .when(is_ca & F.col("ca_failed_offset").isNotNull(),
-              F.concat(F.lit(MSG_PAGE_FAILED_PREFIX), F.col("ca_failed_offset").cast("string")))
-        .when(is_ca & (F.coalesce("ca_candidates", F.lit(0)) >= CA_MAX_CANDIDATES)
-              & (F.coalesce("ca_n", F.lit(0)) == 0), F.lit(MSG_TRUNCATED))
-        .when(~(is_fl | is_ca), F.lit(MSG_NO_RESPONSE))
-    )
-    with_err = j.select(*LOOKUP, "scraped_at", "legal_name_searched",
-                        F.substring(error_msg, 1, ERROR_MSG_CHARS).alias("error_msg"),
-                        error_msg.isNotNull().alias("_err"), n_found.cast("int").alias("_n"))
-    return with_err.select(
-        *LOOKUP,
-        F.when(F.col("_err"), F.lit("error")).when(F.col("_n") > 0, F.lit("found"))
-        .otherwise(F.lit("not_found")).alias("status"),
-        F.when(F.col("_err"), F.lit(0)).otherwise(F.col("_n")).cast("int").alias("n_filings"),
-        "error_msg", "scraped_at", "legal_name_searched",
+        .when(is_ca & (no_search | (failed == 0)), F.lit(MSG_SEARCH_FAILED))
+        .when(is_ca & failed.isNotNull(), F.concat(F.lit(MSG_PAGE_FAILED_PREFIX), failed.cast("string")))
+        .when(is_ca & (F.col("n_candidates") >= CA_MAX_CANDIDATES) & (n_found == 0), F.lit(MSG_TRUNCATED))
+        .when(F.coalesce(~(is_fl | is_ca), F.lit(True)), F.lit(MSG_NO_RESPONSE))
     )
 
 
-def lookup_filings(resp: DataFrame) -> DataFrame:
+def lookup_filings(replies: DataFrame) -> DataFrame:
     """Filings each lookup found, in a common shape for FL and CA.
 
     ``seq`` orders a lookup's filings (FL hit position; CA page, then place on it).
     """
-    fl = filing_detail_enrich(dedupe_search_hits(flatten_fl_search(resp)), flatten_fl_detail(resp))
+    fl = filing_detail_enrich(dedupe_search_hits(flatten_fl_search(replies)), flatten_fl_detail(replies))
     fl_rows = fl.select(
         "run_id", "dot_number", F.lit("FL").alias("state_registry"),
         F.struct(F.lit(0).alias("page"), F.col("pos").cast("int").alias("item")).alias("seq"),
@@ -286,7 +249,7 @@ def lookup_filings(resp: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("secured_party_type"),
         "filing_type", F.col("status").alias("filing_status"),
     )
-    ca = registry_name_match(flatten_ca_search(resp))
+    ca = registry_name_match(flatten_ca_search(replies))
     # A page lists its candidates in delivered order.
     ca_first = ca.groupBy("run_id", "dot_number", "record_id").agg(
         F.min(F.struct("page_offset", *[c for c in ca.columns if c not in
@@ -304,35 +267,35 @@ def lookup_filings(resp: DataFrame) -> DataFrame:
     return fl_rows.unionByName(ca_rows)
 
 
-def score_lookups(resp: DataFrame) -> tuple[DataFrame, DataFrame]:
+def score_lookups(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Outcomes with priority, and the filings with days to expiry.
 
-    Returns ``(lookups, filings)``. Days count from the UTC date of the
-    lookup's latest reply; a lookup's priority comes from its own filings.
+    Returns ``(lookups, filings)``. A lookup is ``found``, ``not_found`` or
+    ``error``. Days count from the UTC date of its latest reply, and its
+    priority comes from its own filings. Several branches read the replies, so
+    store them first.
     """
-    outcomes = lookup_outcomes(resp)
-    when_df = outcomes.select(*LOOKUP, utc_date_of("scraped_at").alias("lookup_date"),
-                              F.col("scraped_at").alias("lookup_at"), "legal_name_searched")
-    filings = lookup_filings(resp).join(when_df, LOOKUP, "inner").withColumn(
+    facts = _lookup_facts(replies)
+    times = facts.select(*LOOKUP, utc_date_of("scraped_at").alias("lookup_date"),
+                         F.col("scraped_at").alias("lookup_at"), "legal_name_searched")
+    filings = lookup_filings(replies).join(times, LOOKUP, "inner").withColumn(
         "days_to_expiry",
         F.date_diff(mdy_to_date("expires_date"), F.col("lookup_date")).cast("int"))
-    agg = filings.groupBy(*LOOKUP).agg(
+    found = filings.groupBy(*LOOKUP).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(is_active("filing_status")).cast("int").alias("n_active"),
         F.min(F.when(is_active("filing_status"), F.col("days_to_expiry"))).cast("int").alias("min_days"),
     )
-    scored = outcomes.join(agg, LOOKUP, "left").select(
-        *[c for c in outcomes.columns],
-        F.when(F.col("status") == "error", F.lit(LOOKUP_ERROR))
-        .otherwise(priority_from_counts(F.col("n"), F.col("n_active"), F.col("min_days")))
-        .alias("priority"),
-        F.coalesce("n_active", F.lit(0)).cast("int").alias("n_active"),
-        F.col("min_days"),
+    n_found = F.coalesce("n", F.lit(0)).cast("int")
+    labelled = facts.join(found, LOOKUP, "left").withColumn("error", _error_message(n_found))
+    failed = F.col("error").isNotNull()
+    scored = labelled.select(
+        *LOOKUP,
+        F.when(failed, F.lit("error")).when(n_found > 0, F.lit("found")).otherwise(F.lit("not_found")).alias("status"),
+        F.when(failed, F.lit(0)).otherwise(n_found).alias("n_filings"),
+        F.substring("error", 1, ERROR_MSG_CHARS).alias("error_msg"), "scraped_at", "legal_name_searched",
+        F.when(failed, F.lit(LOOKUP_ERROR))
+        .otherwise(priority_from_counts(F.col("n"), F.col("n_active"), F.col("min_days"))).alias("priority"),
+        F.coalesce("n_active", F.lit(0)).cast("int").alias("n_active"), "min_days",
     )
     return scored, filings
-
-
-def carrier_priority(resp: DataFrame) -> DataFrame:
-    """Priority of every landed lookup, with its active count and least active days."""
-    scored, _ = score_lookups(landed(resp))
-    return scored.select(*LOOKUP, "priority", "n_active", "min_days")

@@ -23,7 +23,7 @@ from lienlens.operators.census import active_raw, latest_typed
 from lienlens.plans.common import sql_active_raw, sql_latest, sql_name, sql_strip
 from lienlens.plans.reports import classify_sql
 from lienlens.schema import FILING_COLUMNS, LOG_COLUMNS
-from lienlens.session import new_work_dir
+from lienlens.session import new_work_dir, write_once
 from lienlens.sources import tables
 
 
@@ -31,6 +31,11 @@ def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return rg.landed(tables.registry_responses(spark, base_dir))
 
 
+def _scored(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Scored lookups and their filings, from replies that are parsed and stored once."""
+    return rg.score_lookups(write_once(_responses(spark, base_dir), "replies"))
+
+
 # ------------------------------------------------------------------ flattening
 
 
@@ -61,12 +66,8 @@ def filing_detail_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def format_filing_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registry ISO file dates rewritten as MM/DD/YYYY (no time-zone shift)."""
-    resp = _responses(spark, base_dir)
-    rows = resp.where((F.col("state_registry") == "FL") & (F.col("kind") == "detail")
-                      & F.col("body").isNotNull() & F.try_parse_json("body").isNotNull())
-    parsed = rows.select("run_id", "dot_number", "ucc_number", "scraped_at",
-                         F.from_json("body", rg.FL_DETAIL_SCHEMA).getField("payload")
-                         .getField("fileDate").alias("file_date"))
+    parsed = _responses(spark, base_dir).where("valid AND fl_detail IS NOT NULL").select(
+        "run_id", "dot_number", "ucc_number", "scraped_at", F.col("fl_detail.payload.fileDate").alias("file_date"))
     one = parsed.groupBy("run_id", "dot_number", "ucc_number").agg(
         F.max(F.struct("scraped_at", "file_date")).getField("file_date").alias("file_date"))
     return one.select("*", iso_to_mdy("file_date").alias("file_mdy"))
@@ -76,17 +77,20 @@ def format_filing_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lookup_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rg.lookup_outcomes(_responses(spark, base_dir)).select(
+    scored, _ = _scored(spark, base_dir)
+    return scored.select(
         "run_id", "dot_number", "state_registry", "status", "n_filings", "error_msg")
 
 
 def carrier_priority(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rg.carrier_priority(tables.registry_responses(spark, base_dir))
+    """Priority of every landed lookup, with its active count and least active days."""
+    scored, _ = _scored(spark, base_dir)
+    return scored.select(*rg.LOOKUP, "priority", "n_active", "min_days")
 
 
 def lookup_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run: lookups and share per priority, errors included."""
-    scored = rg.carrier_priority(tables.registry_responses(spark, base_dir))
+    scored, _ = _scored(spark, base_dir)
     per = scored.groupBy("run_id", "priority").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     runs = per.groupBy("run_id").agg(F.sum("n").alias("_runs"))
     # One row per run: small next to the lookups themselves.
@@ -95,14 +99,14 @@ def lookup_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lookup_log_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    scored, _ = rg.score_lookups(_responses(spark, base_dir))
+    scored, _ = _scored(spark, base_dir)
     log = om.upsert_log(tables.scrape_log(spark, base_dir), om.new_log_entries(scored))
     return log.select("dot_number", "scraped_at", "status")
 
 
 def filings_replace(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored filings after replacing each successfully looked-up carrier's liens."""
-    scored, found = rg.score_lookups(_responses(spark, base_dir))
+    scored, found = _scored(spark, base_dir)
     new = om.replace_filings(tables.ucc_filings(spark, base_dir), scored, found)
     root = out_dir or new_work_dir(spark, "filings_replace")
     path = os.path.join(root, "ucc_filings")
@@ -124,10 +128,9 @@ def publish_lookups(log: DataFrame, filings: DataFrame, root: str) -> str:
 def enrich(spark: SparkSession, responses: DataFrame, log: DataFrame,
            filings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New lookup log and filings after a batch of landed replies."""
-    scored, found = rg.score_lookups(rg.landed(responses))
-    # The log and the filings both read the scored lookups: a reliable checkpoint
-    # parses the replies once and cuts the lineage before the two writes.
-    scored, found = scored.checkpoint(eager=True), found.checkpoint(eager=True)
+    scored, found = rg.score_lookups(write_once(rg.landed(responses), "replies"))
+    # The log and the filings both read the scored lookups.
+    scored, found = write_once(scored, "lookups"), write_once(found, "found")
     new_log = om.upsert_log(log, om.new_log_entries(scored))
     new_filings = om.replace_filings(filings, scored, found)
     return new_log, new_filings
@@ -212,7 +215,7 @@ def bulk_registry_linkage(spark: SparkSession, base_dir: str, state: str = "CA")
 
 def lookup_run_lenders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Liens found by each lookup run and registry, per type of lender."""
-    scored, filings = rg.score_lookups(rg.landed(_responses(spark, base_dir)))
+    scored, filings = _scored(spark, base_dir)
     found = filings.join(scored.where("status <> 'error'").select(*rg.LOOKUP), rg.LOOKUP, "left_semi")
     return found.groupBy("run_id", "state_registry", classify_lender("secured_party").alias("party_type")).agg(
         F.count("*").alias("n"))

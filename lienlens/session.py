@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -78,3 +78,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def write_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame that several steps read to the shared folder, and read it back.
+
+    It is computed once, each reader scans only the columns it needs, and a lost executor costs no
+    earlier step.
+    """
+    path = os.path.join(new_work_dir(df.sparkSession, purpose), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
