@@ -1,45 +1,56 @@
 """Lead outbox as a stream over weekly priority snapshots.
 
-Snapshot files arrive week by week. A stateful operator keyed by carrier keeps
-the carrier's last priority and week (one small row per carrier, held in the
-state store, so a restart resumes from the checkpoint without re-reading old
-weeks). For every carrier seen in a micro-batch it emits an event when the
-priority first appears or changes into a callable one; a carrier whose
-priority did not change emits nothing. Events are written per batch id; the
-outbox is the latest event per carrier.
+A stateful operator keyed by carrier keeps the priority of each week it has
+seen (a few bytes a week, held in the state store, so a restart resumes from
+the checkpoint without re-reading old weeks). A week that arrives late takes
+its place among the others, so the outbox does not depend on the order of
+arrival. A carrier's latest callable change is written, under the batch id,
+only when it differs from the one before the batch; the newest row per carrier
+is the outbox.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lienlens.operators.changes import CALLABLE, KEY, outbox_from_events
 
 SNAPSHOT_SCHEMA = "dot_number string, snapshot_date date, priority string"
-STATE_SCHEMA = "priority string, snapshot_date date"
+STATE_SCHEMA = "weeks string"  # JSON: priority by date
 EVENT_SCHEMA = "dot_number string, priority string, snapshot_date date"
 
 
+def _latest_change(weeks: dict[str, str | None]) -> tuple[str | None, str | None]:
+    """Priority and date of the latest week that brought a callable priority; Nones if none did."""
+    previous, latest = None, (None, None)
+    for date, priority in sorted(weeks.items()):
+        if priority != previous and priority in CALLABLE:
+            latest = priority, date
+        previous = priority
+    return latest
+
+
 def _carrier_events(key: tuple, batches: Iterator[pd.DataFrame],
                     state: GroupState) -> Iterator[pd.DataFrame]:
-    """Events of one carrier in one micro-batch, given its stored last snapshot."""
-    last_priority, last_date = state.get if state.exists else (None, None)
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values("snapshot_date", kind="stable").drop_duplicates("snapshot_date")
-    out = []
-    for date, priority in zip(rows["snapshot_date"], rows["priority"]):
-        if last_date is not None and date <= last_date:
-            continue  # a copy of, or older than, a week already applied
-        if priority != last_priority and priority in CALLABLE:
-            out.append((key[0], priority, date))
-        last_priority, last_date = priority, date
-    state.update((last_priority, last_date))
-    yield pd.DataFrame(out, columns=["dot_number", "priority", "snapshot_date"])
+    """One carrier's new outbox row, if a micro-batch changes it."""
+    weeks = json.loads(state.get[0]) if state.exists else {}
+    before = _latest_change(weeks)
+    for rows in batches:
+        for date, priority in zip(rows["snapshot_date"], rows["priority"]):
+            # A copy of a week already seen changes nothing; a missing date comes before all others.
+            weeks.setdefault("" if pd.isna(date) else date.isoformat(), None if pd.isna(priority) else priority)
+    state.update((json.dumps(weeks),))
+    priority, date = _latest_change(weeks)
+    changed = [(key[0], priority, dt.date.fromisoformat(date) if date else None)] if (priority, date) != before else []
+    yield pd.DataFrame(changed, columns=["dot_number", "priority", "snapshot_date"])
 
 
 def start_outbox_stream(spark: SparkSession, source_dir: str, out_dir: str,
@@ -67,9 +78,10 @@ def start_outbox_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def read_outbox(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current outbox: latest event per carrier, sent time cleared."""
+    """Current outbox: the newest row per carrier, sent time cleared."""
     events = spark.read.schema(EVENT_SCHEMA + ", batch int").parquet(os.path.join(out_dir, "events"))
-    return outbox_from_events(events.select(KEY, "priority", "snapshot_date"))
+    newest = events.groupBy(KEY).agg(F.max(F.struct("batch", "priority", "snapshot_date")).alias("e"))
+    return outbox_from_events(newest.select(KEY, "e.priority", "e.snapshot_date").where("priority IS NOT NULL"))
 
 
 def run_lead_outbox(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
