@@ -44,7 +44,7 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def main_text(html: Column) -> Column:
-    """The article of each page: its blocks in order, one line each.
+    """The article of each page: its blocks in order, with an empty line between them.
 
     Character references are decoded and white space in a block becomes one space. Null, empty and
     textless pages give an empty text; cut-off pages give what they hold.
@@ -75,7 +75,7 @@ def extract_text(page: str) -> str:
                 break
             shared += 1
         region = region[:shared]
-    return "\n".join(text for text, _, path in blocks if path[:len(region)] == region)
+    return "\n\n".join(text for text, _, path in blocks if path[:len(region)] == region)
 
 
 def dense_blocks(density: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ some <b>bold</b> words, long enough to count.<p>Short.</p><div class="ad-box">Ad
 
 
 def test_article_without_furniture():
-    assert extract_text(PAGE) == ("Head & line\nFirst paragraph with some bold words, long enough to count.\nShort.\n"
+    assert extract_text(PAGE) == ("Head & line\n\nFirst paragraph with some bold words, long enough to count.\n\nShort.\n\n"
                                   "A third é paragraph ends here.")
 
 
@@ -22,4 +22,4 @@ def test_odd_pages(spark):
              PAGE[:PAGE.index("Short.") + 6]]
     rows = spark.createDataFrame([(k, p) for k, p in enumerate(pages)], "k int, html string").select("k", main_text(F.col("html")))
     found = [r[1] for r in sorted(rows.collect())]
-    assert found[:8] == ["", "", "", "plain text", "cut off page", "", "x", "deep"] and found[8].endswith("\nShort.")
+    assert found[:8] == ["", "", "", "plain text", "cut off page", "", "x", "deep"] and found[8].endswith("\n\nShort.")
