@@ -1,10 +1,10 @@
 """Toxicity: a linear classifier on character n-grams scaled by naive Bayes log-count ratios.
 
-Every letter sequence of three to five bytes falls into one of about a million hash slots. Over a
+Every sequence of four, six or eight bytes falls into one of about a million hash slots. Over a
 bounded sample of labelled documents Spark counts in how many toxic and other documents each slot
 occurs. The slots that tell the two apart best become features with their log-count ratio as scale,
-and a logistic regression on these scaled features learns the weights. A feature counts once for a
-document however often it occurs, so long texts are not toxic for their length.
+and a logistic regression on these scaled features learns the weights. A feature counts by the square root
+of its density in the text, so long texts are not toxic for their length.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from lienlens.llm.text_arrays import Chunk, byte_sums, chunks, lower_case, range
 
 TRAINING_ROWS = 20_000
 TOXIC_FROM = 0.5
-SIZES = (3, 4, 5)
+SIZES = (4, 6, 8)
 SLOT_BITS = 20
 FEATURES = 4096
 SMOOTHING = 1.0
+DENSITY_BYTES = 1000  # a text of this length or less counts a feature fully
 PENALTY = 1e-3
 STEPS = 300
 
@@ -40,7 +41,7 @@ class LinearModel:
 
     def scores(self, text: pa.Array) -> np.ndarray:
         rows = [_present(chunk, self.slots) for chunk in chunks(text)]
-        total = [np.bincount(owners, self.weights[features], count) for owners, features, count in rows]
+        total = [np.bincount(owners, self.weights[features] * values, count) for owners, features, values, count in rows]
         return 1 / (1 + np.exp(-self.intercept - (np.concatenate(total) if total else np.zeros(0))))
 
 
@@ -83,23 +84,21 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     model.slots[best.column("slot").to_numpy()] = np.arange(len(best), dtype=np.int32)
     slots = model.slots
 
-    @F.arrow_udf("array<int>")
-    def features(text: pa.Array) -> pa.Array:
-        owners, found, rows = [], [], 0
-        for chunk in chunks(text):
-            owner, feature, count = _present(chunk, slots)
-            owners.append(owner + rows)
-            found.append(feature)
-            rows += count
-        sizes = np.bincount(np.concatenate(owners), minlength=rows) if rows else np.zeros(0, int)
-        values = np.concatenate(found) if rows else np.zeros(0)
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values.astype(np.int32))
-
-    rows_seen = sample.select("label", features("text").alias("x")).toArrow()
-    lists = rows_seen.column("x").combine_chunks()
-    owners = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-    model.intercept, weights = _regress(owners, lists.flatten().to_numpy(), ratios,
-                                        rows_seen.column("label").to_numpy().astype(float), model.intercept)
+    @F.arrow_udf("struct<features:array<int>,values:array<double>>")
+    def present(text: pa.Array) -> pa.Array:
+        parts = [_present(chunk, slots) for chunk in chunks(text)]
+        sizes = [np.bincount(owners, minlength=count) for owners, _, _, count in parts]
+        offsets = pa.array(np.append(0, np.cumsum(np.concatenate(sizes))) if parts else [0], pa.int32())
+        columns = [np.concatenate([part[k] for part in parts]) if parts else np.zeros(0) for k in (1, 2)]
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(column, kind)) for column, kind in
+                                           zip(columns, (pa.int32(), pa.float64()))], ["features", "values"])
+
+    seen = sample.select("label", present("text").alias("x")).select("label", "x.*").toArrow()
+    features, values = (seen.column(name).combine_chunks() for name in ("features", "values"))
+    owners = np.repeat(np.arange(len(features)), np.diff(features.offsets.to_numpy()))
+    features = features.flatten().to_numpy()
+    model.intercept, weights = _regress(owners, features, ratios[features] * values.flatten().to_numpy(), len(ratios),
+                                        seen.column("label").to_numpy().astype(float), model.intercept)
     model.weights = weights * ratios
     return model
 
@@ -116,16 +115,18 @@ def _slots_of(chunk: Chunk) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield first[inside], slots[inside]
 
 
-def _present(chunk: Chunk, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """(document, feature) for every feature that a document has, and the number of documents."""
+def _present(chunk: Chunk, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """(document, feature, value) for every feature that a document has, and the number of documents."""
     pairs = []
     for first, slot in _slots_of(chunk):
         feature = slots[slot]
         at = np.flatnonzero(feature >= 0)
         owner = np.searchsorted(chunk.offsets, first[at], "right") - 1
         pairs.append(owner * FEATURES + feature[at])
-    pairs = np.unique(np.concatenate(pairs))
-    return pairs // FEATURES, pairs % FEATURES, chunk.rows
+    pairs, times = np.unique(np.concatenate(pairs), return_counts=True)
+    owners = pairs // FEATURES
+    length = np.maximum(np.diff(chunk.offsets)[owners], DENSITY_BYTES)
+    return owners, pairs % FEATURES, np.sqrt(times * DENSITY_BYTES / length), chunk.rows
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,17 +147,16 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                       pa.array(counts[0][slots])], ["slot", "toxic", "other"])
 
 
-def _regress(owners: np.ndarray, features: np.ndarray, scales: np.ndarray, labels: np.ndarray,
+def _regress(owners: np.ndarray, features: np.ndarray, values: np.ndarray, count: int, labels: np.ndarray,
              intercept: float) -> tuple[float, np.ndarray]:
-    """Logistic regression on scaled 0/1 features, by gradient steps with momentum."""
-    values = scales[features]
+    """Logistic regression on `count` scaled features, by gradient steps with momentum."""
     size = np.bincount(owners, values**2, len(labels)).max(initial=1) + 1
     rate = 4 / size
-    weights, ahead, before = np.zeros(len(scales)), np.zeros(len(scales)), np.zeros(len(scales))
+    weights, ahead, before = np.zeros(count), np.zeros(count), np.zeros(count)
     for step in range(STEPS):
         total = intercept + np.bincount(owners, values * ahead[features], len(labels))
         error = 1 / (1 + np.exp(-total)) - labels
-        slope = np.bincount(features, values * error[owners], len(scales)) / len(labels) + PENALTY * ahead
+        slope = np.bincount(features, values * error[owners], count) / len(labels) + PENALTY * ahead
         intercept -= min(1.0, 20 * rate) * error.mean()
         weights = ahead - rate * len(labels) / max(labels.sum(), 1) * slope * 0.5
         ahead, before = weights + step / (step + 3) * (weights - before), weights
