@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 
 from lienlens.functions.numbers import fleet_units as units_of
 from lienlens.functions.numbers import lenient_long, pct_half_even, strict_long
@@ -24,7 +25,7 @@ from lienlens.schema import (
     RAW_PREVIEW_COLUMNS,
 )
 from lienlens.session import new_work_dir
-from lienlens.sources import census_csv, tables
+from lienlens.sources import census_api, census_csv, tables
 
 # ------------------------------------------------------------------ refresh
 
@@ -497,15 +498,18 @@ UNION ALL SELECT * FROM named WHERE dot_number NOT IN (SELECT dot_number FROM ba
 # ---------------------------------------------------------------- paged pull
 
 
-def census_pull(spark: SparkSession, url: str, columns: Sequence[str] = CENSUS_COLUMNS,
-                since: str | None = None, page_rows: int = 50_000) -> DataFrame:
+def census_pull(spark: SparkSession, url: str, columns: Sequence[str] | None = CENSUS_COLUMNS,
+                since: str | None = None, page_rows: int = census_api.PAGE_ROWS, metadata_url: str | None = None,
+                source: type[DataSource] = census_api.CensusApiDataSource) -> DataFrame:
     """Pull the census from the paged open-data service, all columns as text.
 
     With ``since`` only rows whose form date is at or after it (as text) are
     pulled; the bound is pushed to the service, which then sends only those rows.
+    Without ``columns`` the pull has the columns that the metadata at
+    ``metadata_url`` names.
     """
-    from lienlens.sources import census_api
-    census_api.register(spark)
-    df = (spark.read.format(census_api.FORMAT).option("url", url)
-          .option("columns", ",".join(columns)).option("page_rows", str(page_rows)).load())
+    census_api.register(spark, source)
+    reader = spark.read.format(source.name()).option("url", url).option("page_rows", str(page_rows))
+    reader = reader.option("metadata_url", metadata_url) if columns is None else reader.option("columns", ",".join(columns))
+    df = reader.load()
     return df.where(F.col("mcs150_date") >= since) if since is not None else df

@@ -1,17 +1,16 @@
 """Paged census pull from an open-data service, as a Spark Python data source.
 
-The service serves the census as JSON pages (``$limit``/``$offset``) ordered
-by key, counts rows with ``$select=count(*)`` and filters with a ``$where``
-clause. The reader plans one input partition per page, so a 4-million-row pull
-becomes about 90 independent tasks that executors fetch in parallel (and
-retry one page at a time if an executor is lost). Comparison filters on text
-columns (the form-date bound of an incremental pull) are pushed into
-``$where`` so the service sends only the rows wanted.
-
-Every column is read as text; fields the schema does not name are dropped.
-A ``file://`` URL names a mirror of the service: ``count.json`` holding
-``[{"count": "N"}]`` and ``page=<offset>/`` folders of JSON-lines rows; the
-reader applies pushed filters itself there, so results match the service.
+The service serves the census as JSON pages (``$limit``/``$offset``), counts
+rows with ``$select=count(*)`` and filters with a ``$where`` clause. The reader
+plans one input partition per page, so a 4-million-row pull becomes about 90
+independent tasks that executors fetch in parallel (and retry one page at a
+time if an executor is lost). Pages are cut from one total order, the carrier
+key and then the service's own row id, so repeated keys neither get lost nor
+doubled between pages. Comparison filters on text columns (the form-date bound
+of an incremental pull) are pushed into ``$where``.
+
+Every column is read as text. Without a ``columns`` option the columns are
+those that the service's metadata names; other fields are dropped.
 
 Register once per session with :func:`register`, then
 ``spark.read.format("census_api").option("url", ...).load()``.
@@ -19,13 +18,12 @@ Register once per session with :func:`register`, then
 
 from __future__ import annotations
 
-import glob
 import json
-import os
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import (
     DataSource, DataSourceReader, EqualTo, Filter, GreaterThan, GreaterThanOrEqual, InputPartition,
@@ -34,27 +32,15 @@ from pyspark.sql.datasource import (
 from pyspark.sql.types import StringType, StructField, StructType
 
 PAGE_ROWS = 50_000
-FORMAT = "census_api"
+PAGE_ORDER = "dot_number,:id"
 PUSHDOWN_CONF = "spark.sql.python.filterPushdown.enabled"
 
-_OPS = {EqualTo: "=", GreaterThan: ">", GreaterThanOrEqual: ">=", LessThan: "<", LessThanOrEqual: "<="}
-
-
-def _quote(value: str) -> str:
-    return "'" + value.replace("'", "''") + "'"
+OPERATORS = {EqualTo: "=", GreaterThan: ">", GreaterThanOrEqual: ">=", LessThan: "<", LessThanOrEqual: "<="}
 
 
 def _clause(f: Filter) -> str:
-    return f"{f.attribute[0]} {_OPS[type(f)]} {_quote(f.value)}"
-
-
-def _passes(row: dict, f: Filter) -> bool:
-    v = row.get(f.attribute[0])
-    if v is None:
-        return False
-    op = _OPS[type(f)]
-    return {"=": v == f.value, ">": v > f.value, ">=": v >= f.value, "<": v < f.value,
-            "<=": v <= f.value}[op]
+    value = f.value.replace("'", "''")
+    return f"{f.attribute[0]} {OPERATORS[type(f)]} '{value}'"
 
 
 def _get_json(url: str, token: str | None):
@@ -63,6 +49,11 @@ def _get_json(url: str, token: str | None):
         return json.loads(resp.read().decode("utf-8"))
 
 
+def metadata_columns(metadata: dict) -> list[str]:
+    """Column names in a dataset's metadata, without the service's own (``:id``, ...)."""
+    return [c["fieldName"] for c in metadata["columns"] if not c["fieldName"].startswith(":")]
+
+
 class CensusPage(InputPartition):
     def __init__(self, offset: int):
         super().__init__(offset)
@@ -73,7 +64,7 @@ class CensusApiReader(DataSourceReader):
     def __init__(self, options: dict, schema: StructType):
         self.url = options["url"]
         self.page_rows = int(options.get("page_rows", PAGE_ROWS))
-        self.order = options.get("order", "dot_number")
+        self.order = options.get("order", PAGE_ORDER)
         self.token = options.get("app_token")
         self.where = [options["where"]] if options.get("where") else []
         self.pushed: list[Filter] = []
@@ -81,69 +72,55 @@ class CensusApiReader(DataSourceReader):
 
     def pushFilters(self, filters: list[Filter]):
         for f in filters:
-            if (type(f) in _OPS and len(f.attribute) == 1 and f.attribute[0] in self.columns
+            if (type(f) in OPERATORS and len(f.attribute) == 1 and f.attribute[0] in self.columns
                     and isinstance(f.value, str)):
                 self.pushed.append(f)
             else:
                 yield f
 
-    def _mirror(self) -> str | None:
-        return self.url[len("file://"):] if self.url.startswith("file://") else None
-
-    def _where(self) -> str:
-        return " AND ".join([*self.where, *[_clause(f) for f in self.pushed]])
-
-    def _query(self, **params) -> str:
-        where = self._where()
+    def query(self, **params) -> str:
+        """Address of a request for the wanted rows."""
+        where = " AND ".join([*self.where, *map(_clause, self.pushed)])
         if where:
             params["$where"] = where
         return self.url + "?" + urllib.parse.urlencode(params)
 
+    def count_rows(self) -> int:
+        return int(_get_json(self.query(**{"$select": "count(*)"}), self.token)[0]["count"])
+
+    def fetch_page(self, offset: int) -> list[dict]:
+        return _get_json(self.query(**{"$limit": self.page_rows, "$offset": offset, "$order": self.order}), self.token)
+
     def partitions(self):
-        mirror = self._mirror()
-        if mirror:
-            with open(os.path.join(mirror, "count.json"), encoding="utf-8") as fh:
-                total = int(json.load(fh)[0]["count"])
-        else:
-            total = int(_get_json(self._query(**{"$select": "count(*)"}), self.token)[0]["count"])
-        return [CensusPage(off) for off in range(0, max(total, 1), self.page_rows)]
-
-    def _page_rows(self, offset: int) -> Iterator[dict]:
-        mirror = self._mirror()
-        if mirror is None:
-            yield from _get_json(self._query(**{"$limit": self.page_rows, "$offset": offset,
-                                                "$order": self.order}), self.token)
-            return
-        for path in sorted(glob.glob(os.path.join(mirror, f"page={offset}", "*.json"))):
-            with open(path, encoding="utf-8") as fh:
-                for line in fh:
-                    row = json.loads(line)
-                    if all(_passes(row, f) for f in self.pushed):
-                        yield row
-
-    def read(self, partition: CensusPage):
-        for row in self._page_rows(partition.offset):
-            yield tuple(None if row.get(c) is None else str(row[c]) for c in self.columns)
+        return [CensusPage(offset) for offset in range(0, max(self.count_rows(), 1), self.page_rows)]
+
+    def read(self, partition: CensusPage) -> Iterator[pa.RecordBatch]:
+        rows = self.fetch_page(partition.offset)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([None if row.get(c) is None else str(row[c]) for row in rows], pa.string()) for c in self.columns],
+            self.columns)
 
 
 class CensusApiDataSource(DataSource):
-    """``census_api`` format: options ``url``, ``columns`` (comma list), ``page_rows``,
-    ``order``, ``where`` and ``app_token``."""
+    """``census_api`` format: options ``url``, ``columns`` (comma list) or ``metadata_url``,
+    ``page_rows``, ``order``, ``where`` and ``app_token``."""
 
     @classmethod
     def name(cls) -> str:
-        return FORMAT
+        return "census_api"
 
     def schema(self):
-        cols = [c.strip() for c in self.options["columns"].split(",")
-                if c.strip() and not c.strip().startswith(":")]
-        return StructType([StructField(c, StringType()) for c in cols])
+        if "columns" in self.options:
+            names = [c.strip() for c in self.options["columns"].split(",") if c.strip()]
+        else:
+            names = metadata_columns(_get_json(self.options["metadata_url"], self.options.get("app_token")))
+        return StructType([StructField(c, StringType()) for c in names])
 
     def reader(self, schema: StructType) -> DataSourceReader:
         return CensusApiReader(dict(self.options), schema)
 
 
-def register(spark: SparkSession) -> None:
-    """Make the ``census_api`` format available and let it receive pushed filters."""
-    spark.dataSource.register(CensusApiDataSource)
+def register(spark: SparkSession, source: type[DataSource] = CensusApiDataSource) -> None:
+    """Make the format of ``source`` available and let it receive pushed filters."""
+    spark.dataSource.register(source)
     spark.conf.set(PUSHDOWN_CONF, "true")

@@ -1,76 +1,59 @@
 """Lead outbox as a stream over weekly priority snapshots.
 
-A stateful operator keyed by carrier keeps the priority of each week it has
-seen (a few bytes a week, held in the state store, so a restart resumes from
-the checkpoint without re-reading old weeks). A week that arrives late takes
-its place among the others, so the outbox does not depend on the order of
-arrival. A carrier's latest callable change is written, under the batch id,
-only when it differs from the one before the batch; the newest row per carrier
-is the outbox.
+Each micro-batch adds its weeks to those seen before and works out the latest
+callable change of the carriers it names, by the same rules as the batch job.
+A carrier gets a new outbox row only when that change differs from the row it
+has. Weeks and rows are written under the batch id and committed together, so a
+replayed batch changes nothing; the newest row per carrier is the outbox. A week
+that arrives late takes its place among the others, so the outbox does not
+depend on the order of arrival.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lienlens.operators.changes import CALLABLE, KEY, outbox_from_events
+from lienlens.operators.changes import KEY, outbox_events, outbox_from_events
+from lienlens.streaming.commits import commit, is_committed, read_committed
 
 SNAPSHOT_SCHEMA = "dot_number string, snapshot_date date, priority string"
-STATE_SCHEMA = "weeks string"  # JSON: priority by date
-EVENT_SCHEMA = "dot_number string, priority string, snapshot_date date"
-
-
-def _latest_change(weeks: dict[str, str | None]) -> tuple[str | None, str | None]:
-    """Priority and date of the latest week that brought a callable priority; Nones if none did."""
-    previous, latest = None, (None, None)
-    for date, priority in sorted(weeks.items()):
-        if priority != previous and priority in CALLABLE:
-            latest = priority, date
-        previous = priority
-    return latest
-
-
-def _carrier_events(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """One carrier's new outbox row, if a micro-batch changes it."""
-    weeks = json.loads(state.get[0]) if state.exists else {}
-    before = _latest_change(weeks)
-    for rows in batches:
-        for date, priority in zip(rows["snapshot_date"], rows["priority"]):
-            # A copy of a week already seen changes nothing; a missing date comes before all others.
-            weeks.setdefault("" if pd.isna(date) else date.isoformat(), None if pd.isna(priority) else priority)
-    state.update((json.dumps(weeks),))
-    priority, date = _latest_change(weeks)
-    changed = [(key[0], priority, dt.date.fromisoformat(date) if date else None)] if (priority, date) != before else []
-    yield pd.DataFrame(changed, columns=["dot_number", "priority", "snapshot_date"])
+ROW_SCHEMA = "dot_number string, priority string, since date"
+WEEKS, ROWS = "weeks", "rows"
+
+
+def changed_rows(spark: SparkSession, out_dir: str, batch: DataFrame) -> DataFrame:
+    """New outbox rows (dot_number, priority, since) of the carriers of a batch of snapshots."""
+    seen = read_committed(spark, out_dir, WEEKS, SNAPSHOT_SCHEMA).drop("batch")
+    weeks = seen.join(batch.select(KEY), KEY, "left_semi").unionByName(batch)
+    latest = outbox_from_events(outbox_events(weeks)).select(KEY, "priority", "since")
+    had = read_outbox(spark, out_dir).select(
+        KEY, F.col("priority").alias("had_priority"), F.col("since").alias("had_since"))
+    changed = ~(F.col("priority").eqNullSafe(F.col("had_priority")) & F.col("since").eqNullSafe(F.col("had_since")))
+    return latest.join(had, KEY, "left").where(changed).select(KEY, "priority", "since")
 
 
 def start_outbox_stream(spark: SparkSession, source_dir: str, out_dir: str,
                         max_files_per_trigger: int = 1, available_now: bool = True):
-    """Start the stream from snapshot files in ``source_dir``; events go to ``out_dir``.
+    """Start the stream from snapshot files in ``source_dir``; weeks and rows go to ``out_dir``.
 
     Files are taken oldest first, ``max_files_per_trigger`` per micro-batch.
     """
     snaps = (spark.readStream.schema(SNAPSHOT_SCHEMA)
              .option("maxFilesPerTrigger", max_files_per_trigger)
              .parquet(source_dir))
-    events = snaps.groupBy(KEY).applyInPandasWithState(
-        _carrier_events, outputStructType=EVENT_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, "events", f"batch={batch_id}"))
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if is_committed(spark, out_dir, batch_id):
+            return
+        part = f"batch={batch_id}"
+        changed_rows(spark, out_dir, batch).write.mode("overwrite").parquet(os.path.join(out_dir, ROWS, part))
+        batch.write.mode("overwrite").parquet(os.path.join(out_dir, WEEKS, part))
+        commit(spark, out_dir, batch_id)
 
-    writer = (events.writeStream.foreachBatch(write_batch)
+    writer = (snaps.writeStream.foreachBatch(apply_batch)
               .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -79,9 +62,9 @@ def start_outbox_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
 def read_outbox(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current outbox: the newest row per carrier, sent time cleared."""
-    events = spark.read.schema(EVENT_SCHEMA + ", batch int").parquet(os.path.join(out_dir, "events"))
-    newest = events.groupBy(KEY).agg(F.max(F.struct("batch", "priority", "snapshot_date")).alias("e"))
-    return outbox_from_events(newest.select(KEY, "e.priority", "e.snapshot_date").where("priority IS NOT NULL"))
+    rows = read_committed(spark, out_dir, ROWS, ROW_SCHEMA)
+    newest = rows.groupBy(KEY).agg(F.max(F.struct("batch", "priority", "since")).alias("r"))
+    return newest.select(KEY, "r.priority", "r.since", F.lit(None).cast("timestamp").alias("enviado_at"))
 
 
 def run_lead_outbox(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
