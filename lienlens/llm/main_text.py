@@ -2,9 +2,10 @@
 
 The standard library's parser streams a page as events. They build blocks of text (headings,
 paragraphs, list items, ...) with the number of tags inside, and leave out what the markup names as
-page furniture. The density of a block, its letters for each tag, is smoothed over its neighbours and
-split into a low and a high cluster. The content region is the smallest part of the page that holds
-all blocks of the high cluster; it is kept whole, its short paragraphs too.
+page furniture, unless that name stands on a frame around the text itself. The density of a block,
+its letters for each tag, is smoothed over its neighbours and split into a low and a high cluster. The
+content region is the smallest part of the page that holds all blocks of the high cluster; it is kept
+whole, its short paragraphs too.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 from lienlens.llm.tables import read
 
 SMOOTHING_WIDTH = 1.0
+NAME_WEIGHT = 1 / 4  # of text inside an element that is named like furniture, for each such element
+ARTICLE_WEIGHT = 8  # of text in an article or main element
+LEAST_NAMED_TEXT = 200  # letters from which text in a named element, other than a whole article, can be the page's own
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption dd details div dl dt fieldset figcaption figure
@@ -61,8 +65,7 @@ def extract_text(page: str) -> str:
     parser = BlockParser()
     parser.feed(page)
     parser.close()
-    parser.end_block()
-    blocks = parser.blocks
+    blocks = parser.text_blocks()
     if not blocks:
         return ""
     dense = dense_blocks(np.array([len(text) / (1 + tags) for text, tags, _ in blocks]))
@@ -95,59 +98,92 @@ def dense_blocks(density: np.ndarray) -> np.ndarray:
 
 
 class BlockParser(HTMLParser):
-    """Collects (text, number of tags, path of enclosing regions) of every block outside page furniture."""
+    """Collects (text, number of tags, path of enclosing regions) of every block outside page furniture.
+
+    Elements named like furniture are judged at the end of the page: those around its main text are
+    layout and stay, the others are left out.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
-        self._open: list[tuple[str, bool]] = []
+        self._blocks: list[tuple[list[tuple[str, int]], int, tuple[int, ...]]] = []
+        self._open: list[tuple[str, bool, int, int]] = []
         self._counts: Counter[str] = Counter()
         self._hidden = 0
         self._path: tuple[int, ...] = ()
         self._regions = 0
-        self._text: list[str] = []
+        self._text: list[tuple[str, int]] = []
         self._tags = 0
-
-    def end_block(self) -> None:
-        text = " ".join("".join(self._text).split())
-        if text:
-            self.blocks.append((text, self._tags, self._path))
+        self._named = 0  # innermost open element with a furniture name; 0 is none
+        self._around = [(0, 0)]  # for each of them the next one around it, and how many there are with it
+        self._article = 0
+        self._article_in = {0: 0}  # the innermost named element around each article
+        self._letters: Counter[tuple[int, int]] = Counter()  # outside links, by named element and article
+
+    def text_blocks(self) -> list[tuple[str, int, tuple[int, ...]]]:
+        """The blocks of the page, once all of it is read."""
+        self._end_block()
+        shown = self._frames()
+        texts = (" ".join("".join(part for part, named in parts if named in shown).split()) for parts, _, _ in self._blocks)
+        return [(text, tags, path) for text, (_, tags, path) in zip(texts, self._blocks) if text]
+
+    def _frames(self) -> set[int]:
+        """The named elements around the main text: the article, or else the text, that weighs most."""
+        best, named = 0.0, 0
+        for (inside, article), letters in self._letters.items():
+            weight = letters * NAME_WEIGHT ** self._around[inside][1] * (ARTICLE_WEIGHT if article else 1)
+            if weight > best and (inside == self._article_in[article] or letters >= LEAST_NAMED_TEXT):
+                best, named = weight, inside
+        shown = {0}
+        while named:
+            shown.add(named)
+            named = self._around[named][0]
+        return shown
+
+    def _end_block(self) -> None:
+        if self._text:
+            self._blocks.append((self._text, self._tags, self._path))
         self._text, self._tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
-            self.end_block()
+            self._end_block()
             if self._counts["p"]:
                 self._close("p")
         elif tag in ("br", "td", "th"):
-            self._text.append(" ")
+            self._text.append((" ", 0))
         self._tags += 1
         if tag in VOID:
             return
         hidden = tag in FURNITURE or (tag == "header" and not self._counts["article"] and not self._counts["main"])
-        hidden = hidden or (tag not in ("html", "body", "article", "main") and any(
-            name in ("class", "id", "role") and value and not FURNITURE_NAMES.isdisjoint(_NAME_PARTS.split(value.lower()))
-            for name, value in attrs))
-        self._open.append((tag, hidden))
-        self._counts[tag] += 1
-        self._hidden += hidden
+        self._open.append((tag, hidden, self._named, self._article))
+        if tag not in ("html", "body", "article", "main") and any(
+                name in ("class", "id", "role") and value and not FURNITURE_NAMES.isdisjoint(_NAME_PARTS.split(value.lower()))
+                for name, value in attrs):
+            self._around.append((self._named, self._around[self._named][1] + 1))
+            self._named = len(self._around) - 1
         if tag in REGIONS:
             self._regions += 1
             self._path += (self._regions,)
+        if tag in ("article", "main") and not self._counts["article"]:
+            self._article = self._regions
+            self._article_in[self._article] = self._named
+        self._counts[tag] += 1
+        self._hidden += hidden
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
-            self.end_block()
+            self._end_block()
         if self._counts[tag]:
             self._close(tag)
 
     def _close(self, tag: str) -> None:
         closed = ""
         while closed != tag:
-            closed, hidden = self._open.pop()
+            closed, hidden, self._named, self._article = self._open.pop()
             self._counts[closed] -= 1
             self._hidden -= hidden
             if closed in REGIONS:
@@ -155,4 +191,6 @@ class BlockParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._hidden:
-            self._text.append(data)
+            self._text.append((data, self._named))
+            if not self._counts["a"] and (letters := len(data.strip())):
+                self._letters[self._named, self._article] += letters

@@ -17,6 +17,22 @@ def test_article_without_furniture():
                                   "A third é paragraph ends here.")
 
 
+def test_frame_named_like_furniture():
+    body = "".join(f"<p>{k} {'long text ' * 30}</p>" for k in range(3))
+    text = "\n\n".join(f"{k} {'long text ' * 30}".strip() for k in range(3))
+    comments = '<section id="comments"><article><p>I liked to read this.</p></article></section>'
+    side = '<div class="sidebar"><p>Other things to read on this site</p></div>'
+    for frame in ("content has-sidebar", "page with-comments"):
+        for inner in (f"<article>{body}</article>", f"<main>{body}</main>", f"<div>{body}</div>"):
+            page = f'<body><div class="{frame}">{side}{inner}{comments}</div><p>All rights reserved.</p></body>'
+            assert extract_text(page).startswith(text), page
+            assert "read" not in extract_text(page), page
+    assert extract_text(f'<article><div class="share-box">{body}</div></article>') == text
+    assert extract_text('<div class="has-sidebar"><article><p>Short.</p></article></div>') == "Short."
+    for page in ('<div class="ad">Buy this now</div><article></article>', '<article><div class="ad">Buy this now</div></article>'):
+        assert extract_text(page) == ""
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain text", "<p>cut off <b>page", "<nav>only a menu</nav>", "</div></p><p>x", "<b>" * 50_000 + "deep",
              PAGE[:PAGE.index("Short.") + 6]]
