@@ -4,8 +4,8 @@ The standard library's parser streams a page as events. They build blocks of tex
 paragraphs, list items, ...) with the number of tags inside, and leave out what the markup names as
 page furniture, unless that name stands on a frame around the text itself. The density of a block,
 its letters for each tag, is smoothed over its neighbours and split into a low and a high cluster. The
-content region is the smallest part of the page that holds all blocks of the high cluster; it is kept
-whole, its short paragraphs too.
+smallest part of the page that holds all blocks of the high cluster shows where the text is. It grows to
+the article around it, or to the part whose other blocks are text and not links, and is kept whole.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from lienlens.llm.tables import read
 SMOOTHING_WIDTH = 1.0
 NAME_WEIGHT = 1 / 4  # of text inside an element that is named like furniture, for each such element
 ARTICLE_WEIGHT = 8  # of text in an article or main element
+MOST_LINKS = 1 / 3  # of the letters beside a text that still belong to it
 LEAST_NAMED_TEXT = 200  # letters from which text in a named element, other than a whole article, can be the page's own
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -41,6 +43,16 @@ FURNITURE_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb bre
 _NAME_PARTS = re.compile(r"[^a-z]+")
 
 
+class Block(NamedTuple):
+    """A block of text, the tags and the letters of links in it, its enclosing regions, and if it is a main heading."""
+
+    text: str
+    tags: int
+    links: int
+    path: tuple[int, ...]
+    title: bool
+
+
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every page and its length."""
     return read(spark, base_dir, "pages").select("page_id", "url", main_text(F.col("html")).alias("text")).withColumn(
@@ -68,17 +80,44 @@ def extract_text(page: str) -> str:
     blocks = parser.text_blocks()
     if not blocks:
         return ""
-    dense = dense_blocks(np.array([len(text) / (1 + tags) for text, tags, _ in blocks]))
-    paths = [path for (_, _, path), high in zip(blocks, dense) if high]
+    dense = dense_blocks(np.array([len(block.text) / (1 + block.tags) for block in blocks]))
+    paths = [block.path for block, high in zip(blocks, dense) if high]
     region = paths[0]
     for path in paths[1:]:
-        shared = 0
-        for a, b in zip(region, path):
-            if a != b:
-                break
-            shared += 1
-        region = region[:shared]
-    return "\n\n".join(text for text, _, path in blocks if path[:len(region)] == region)
+        region = region[:shared_length(region, path)]
+    depths = [shared_length(region, block.path) for block in blocks]
+    depth = whole_text(blocks, depths, [parser.articles.get(k, "") for k in region])
+    kept = [k for k, shared in enumerate(depths) if shared >= depth]
+    if not any(blocks[k].title for k in kept):
+        kept = [k for k in range(kept[0]) if blocks[k].title][-1:] + kept
+    return "\n\n".join(blocks[k].text for k in kept)
+
+
+def shared_length(a: tuple[int, ...], b: tuple[int, ...]) -> int:
+    """How many regions two paths have in common."""
+    return next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def whole_text(blocks: list[Block], depths: list[int], tags: list[str]) -> int:
+    """Depth of the region that holds the whole text, on the path to its dense part.
+
+    `depths` says how much of that path each block shares, `tags` which of its regions are articles or
+    main elements. The outermost article is taken whole, or else the main element. Regions around it
+    are taken, inside the main element if there is one, while what they add is text and not links.
+    """
+    main = tags.index("main") + 1 if "main" in tags else 0
+    article = tags.index("article") + 1 if "article" in tags else 0
+    depth = article or main or len(tags)
+    letters, links = Counter(), Counter()
+    for block, shared in zip(blocks, depths):
+        letters[shared] += len(block.text)
+        links[shared] += block.links
+    added = linked = 0
+    for k in range(depth - 1, (main or article) - 1, -1):
+        added, linked = added + letters[k], linked + links[k]
+        if added and linked <= MOST_LINKS * added:
+            depth, added, linked = k, 0, 0
+    return depth
 
 
 def dense_blocks(density: np.ndarray) -> np.ndarray:
@@ -98,7 +137,7 @@ def dense_blocks(density: np.ndarray) -> np.ndarray:
 
 
 class BlockParser(HTMLParser):
-    """Collects (text, number of tags, path of enclosing regions) of every block outside page furniture.
+    """Collects every block of text outside page furniture.
 
     Elements named like furniture are judged at the end of the page: those around its main text are
     layout and stay, the others are left out.
@@ -106,7 +145,8 @@ class BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self._blocks: list[tuple[list[tuple[str, int]], int, tuple[int, ...]]] = []
+        self.articles: dict[int, str] = {}  # tags of the regions that are articles or main elements
+        self._blocks: list[tuple[list[tuple[str, int]], Block]] = []
         self._open: list[tuple[str, bool, int, int]] = []
         self._counts: Counter[str] = Counter()
         self._hidden = 0
@@ -114,18 +154,19 @@ class BlockParser(HTMLParser):
         self._regions = 0
         self._text: list[tuple[str, int]] = []
         self._tags = 0
+        self._links = 0
         self._named = 0  # innermost open element with a furniture name; 0 is none
         self._around = [(0, 0)]  # for each of them the next one around it, and how many there are with it
         self._article = 0
         self._article_in = {0: 0}  # the innermost named element around each article
         self._letters: Counter[tuple[int, int]] = Counter()  # outside links, by named element and article
 
-    def text_blocks(self) -> list[tuple[str, int, tuple[int, ...]]]:
+    def text_blocks(self) -> list[Block]:
         """The blocks of the page, once all of it is read."""
         self._end_block()
         shown = self._frames()
-        texts = (" ".join("".join(part for part, named in parts if named in shown).split()) for parts, _, _ in self._blocks)
-        return [(text, tags, path) for text, (_, tags, path) in zip(texts, self._blocks) if text]
+        texts = (" ".join("".join(part for part, named in parts if named in shown).split()) for parts, _ in self._blocks)
+        return [block._replace(text=text) for text, (_, block) in zip(texts, self._blocks) if text]
 
     def _frames(self) -> set[int]:
         """The named elements around the main text: the article, or else the text, that weighs most."""
@@ -142,8 +183,8 @@ class BlockParser(HTMLParser):
 
     def _end_block(self) -> None:
         if self._text:
-            self._blocks.append((self._text, self._tags, self._path))
-        self._text, self._tags = [], 0
+            self._blocks.append((self._text, Block("", self._tags, self._links, self._path, self._counts["h1"] > 0)))
+        self._text, self._tags, self._links = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -165,6 +206,8 @@ class BlockParser(HTMLParser):
         if tag in REGIONS:
             self._regions += 1
             self._path += (self._regions,)
+        if tag in ("article", "main"):
+            self.articles[self._regions] = tag
         if tag in ("article", "main") and not self._counts["article"]:
             self._article = self._regions
             self._article_in[self._article] = self._named
@@ -192,5 +235,8 @@ class BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._hidden:
             self._text.append((data, self._named))
-            if not self._counts["a"] and (letters := len(data.strip())):
+            letters = len(data.strip())
+            if self._counts["a"]:
+                self._links += letters
+            elif letters:
                 self._letters[self._named, self._article] += letters

@@ -33,6 +33,24 @@ def test_frame_named_like_furniture():
         assert extract_text(page) == ""
 
 
+def test_whole_article_around_its_dense_part():
+    def paragraphs(n, length):
+        return [f"{k} {'x' * length}" for k in range(n)]
+
+    def html(texts):
+        return "".join(f"<p>{text}</p>" for text in texts)
+
+    long, short = paragraphs(5, 1500), paragraphs(5, 200)
+    menu = "<div><ul>" + "".join(f'<li><a href="/{k}">Another page</a></li>' for k in range(9)) + "</ul></div>"
+    titled, parts = f"<h1>Title</h1><div>{html(long)}</div>", f"<section>{html(long)}</section><section>{html(short)}</section>"
+    for page, texts in ((titled, ["Title", *long]), (parts, long + short)):
+        for tag in ("article", "main", "div"):
+            assert extract_text(f"<body>{menu}<{tag}>{page}</{tag}>{menu}</body>") == "\n\n".join(texts), (tag, page)
+    inside = f"<main><h1>Title</h1><article>{html(long)}</article>{menu}</main>"
+    beside = f"<body><h1>Title</h1>{menu}<article>{html(long)}</article><p>All rights reserved.</p></body>"
+    assert extract_text(beside) == extract_text(inside) == "\n\n".join(["Title", *long])
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain text", "<p>cut off <b>page", "<nav>only a menu</nav>", "</div></p><p>x", "<b>" * 50_000 + "deep",
              PAGE[:PAGE.index("Short.") + 6]]
