@@ -22,8 +22,7 @@ from lienlens.llm.tables import read, spans_text, written
 
 KINDS = ("assign", "access", "hex")
 FORMAT = "format"  # kind of the spans that only the automata find
-SHORTEST = 20
-LONGEST = 256
+SHORTEST = 12  # characters of a labelled value, and of a candidate
 TRAINING_VALUES = 300  # of each kind
 CONFIDENCE = 0.01
 SLACK = 0.1  # bits a character by which a candidate may fall below the labelled values
@@ -64,7 +63,7 @@ def _pattern_values(text: str) -> Iterator[tuple[str, int, int, str]]:
     low = text.lower()
     if any(word in low for word in _ASSIGN_WORDS):
         for m in _ASSIGN.finditer(text):
-            if len(m[1]) >= 12:
+            if len(m[1]) >= SHORTEST:
                 yield "assign", *m.span(), m[1]
     if "AKIA" in text:
         for m in _ACCESS.finditer(text):
@@ -178,7 +177,7 @@ def fit_formats(documents: DataFrame) -> list[Automaton]:
     """One automaton for each kind, from at most 300 different values that the patterns mark in documents (text)."""
     @F.arrow_udf("array<struct<kind:string,value:string>>")
     def values(text: pa.Array) -> pa.Array:
-        return pa.array([[{"kind": kind, "value": value[:LONGEST]} for kind, _, _, value in _pattern_values(x.as_py() or "")]
+        return pa.array([[{"kind": kind, "value": value} for kind, _, _, value in _pattern_values(x.as_py() or "")]
                          for x in text], pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
 
     labelled = written(documents.select(F.inline(values("text"))).distinct())
@@ -197,7 +196,7 @@ def find_secrets(text: str, formats: list[Automaton]) -> list[Span]:
             continue
         if any(start < m.end() and m.start() < end for _, start, end in spans):
             continue
-        if len(value) <= LONGEST and any(automaton.score(value) >= automaton.least for automaton in formats):
+        if any(automaton.score(value) >= automaton.least for automaton in formats):
             found.append((FORMAT, *m.span()))
     return sorted(spans + found, key=lambda s: (s[1], (*KINDS, FORMAT).index(s[0])))
 

@@ -80,3 +80,14 @@ def test_secrets_are_replaced(spark):
     rows = documents(spark, texts).select("doc_id", secret_scan.without_secrets(formats, F.col("text"))).collect()
     assert [r[1] for r in sorted(rows)] == [f'{prose(1, 5)} [SECRET]" end', None, "", "nothing here"]
     assert secret_scan.fit_formats(documents(spark, [])) == []
+
+
+def test_secrets_of_any_length_are_found_by_their_format(spark):
+    pick = random.Random(5)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    for length in (16, 342):
+        made_up = ["".join(pick.choices(letters, k=length - 1)) + "7" for _ in range(80)]
+        formats = secret_scan.fit_formats(documents(spark, [f"{prose(k, 5)} token = {x} end" for k, x in enumerate(made_up[:60])]))
+        found = [secret_scan.find_secrets(f"see {x} here", formats) for x in made_up[60:]]
+        assert sum(spans == [(secret_scan.FORMAT, 4, 4 + length)] for spans in found) >= 16, length
+        assert secret_scan.find_secrets("internationalization in 2024-01-15 of some-long-name-7", formats) == []
