@@ -31,14 +31,15 @@ from lienlens.llm.text_arrays import chunks, shingles, words
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-FRAGMENT_TEXT_BYTES = 48 << 20
+FRAGMENT_TEXT_BYTES = 24 << 20
 BATCH_SHINGLES = 1 << 21
 BATCH_DOCUMENTS = (1 << 16) - 1
 LEADER_ROUNDS = 2
 SET_PARTS = 8
 
-_FRAGMENTS = "fragment int, batch long, ids binary, sizes binary, known binary, singles binary, tokens binary, repeated binary"
-_COUNTED = "batch long, ids binary, sizes binary, shared binary"
+_TOKEN_BITS = np.uint64(2**64 - 2**16)  # the rest holds a document's place in its batch
+_FRAGMENTS = "fragment int, batch long, tokens binary, owners binary, repeated binary, documents binary"
+_COUNTED = "batch long, owners binary, shared binary, documents binary"
 _COUNTS = "doc_id long, n_shingles long, shared long"
 _PARTS = "doc_id long, n int, class_a long, class_b long, part int, tokens array<long>"
 
@@ -64,7 +65,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
         documents = documents.groupBy("doc_id").agg(F.max("text").alias("text"))
     fragments = 1 + (size["bytes"] or 0) // FRAGMENT_TEXT_BYTES
     counts = (documents.mapInArrow(partial(_cut, shingle_words=shingle_words, fragments=fragments), _FRAGMENTS)
-              .groupBy("fragment").applyInArrow(_count_shared, _COUNTED)
+              .repartition(fragments, "fragment").groupBy("fragment").applyInArrow(_count_shared, _COUNTED)
               .groupBy("batch").applyInArrow(_sum_counts, _COUNTS))
     counts = written(counts)
     possible = counts.where(f"100 * shared >= {percent} * n_shingles").select("doc_id")
@@ -151,81 +152,72 @@ def _cut(batches: Iterator[pa.RecordBatch], shingle_words: int, fragments: int)
     A shingle of several of these documents is sent once and counted as shared here, so a very
     common one costs one value for each batch, not for each document.
     """
-    ids, owners, tokens, rows, size = [], [], [], 0, 0
+    ids, sizes, keys, rows, size = [], [], [], 0, 0
     for batch in batches:
-        keys = np.asarray(batch.column("doc_id"), np.int64)
+        numbers = np.asarray(batch.column("doc_id"), np.int64)
         for chunk in chunks(batch.column("text")):
             if rows and (rows + chunk.rows > BATCH_DOCUMENTS or size > BATCH_SHINGLES):
-                yield from _fragments(np.concatenate(ids), np.concatenate(owners), np.concatenate(tokens), fragments)
-                ids, owners, tokens, rows, size = [], [], [], 0, 0
-            found = shingles(words(chunk), shingle_words)
-            ids.append(keys[chunk.first:chunk.first + chunk.rows])
-            owners.append(found[0] + rows)
-            tokens.append(found[1])
-            rows, size = rows + chunk.rows, size + len(found[1])
+                yield from _fragments(np.concatenate(ids), np.concatenate(sizes), np.concatenate(keys), fragments)
+                ids, sizes, keys, rows, size = [], [], [], 0, 0
+            owners, tokens = _distinct(*shingles(words(chunk), shingle_words))
+            ids.append(numbers[chunk.first:chunk.first + chunk.rows])
+            sizes.append(np.bincount(owners, minlength=chunk.rows))
+            keys.append((tokens & _TOKEN_BITS) | (owners + rows).astype(np.uint64))
+            rows, size = rows + chunk.rows, size + len(tokens)
     if rows:
-        yield from _fragments(np.concatenate(ids), np.concatenate(owners), np.concatenate(tokens), fragments)
+        yield from _fragments(np.concatenate(ids), np.concatenate(sizes), np.concatenate(keys), fragments)
 
 
-def _fragments(ids: np.ndarray, owners: np.ndarray, tokens: np.ndarray, fragments: int) -> Iterator[pa.RecordBatch]:
-    owners, tokens = _distinct(owners, tokens)
-    owners = owners.astype(np.uint32)
-    alike = tokens[1:] == tokens[:-1]
-    several = np.zeros(len(tokens), bool)
-    several[1:] |= alike
-    several[:-1] |= alike
-    first = np.ones(len(tokens), bool)
-    first[1:] = ~alike
-    bounds = np.array([(k << 64) // fragments for k in range(1, fragments)], np.uint64)
-    bounds = [0, *np.searchsorted(tokens, bounds), len(tokens)]
-    rows = []
+def _fragments(ids: np.ndarray, sizes: np.ndarray, keys: np.ndarray, fragments: int) -> Iterator[pa.RecordBatch]:
+    """Rows of one batch from its keys (shingle and document in one number), and a last one about its documents."""
+    keys.sort()
+    bounds = np.array([(k << 64) // fragments for k in range(1, fragments)], np.uint64) & _TOKEN_BITS
+    bounds = [0, *np.searchsorted(keys, bounds), len(keys)]
+    known = np.zeros(len(ids), np.int64)
+
+    def row(fragment: int, *values: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([fragment], pa.int32()), pa.array([int(ids[0])]), *(pa.array([x.tobytes()], pa.binary()) for x in values)],
+            [x.split()[0] for x in _FRAGMENTS.split(", ")])
+
+    none = np.zeros(0, np.int64)
     for k, (low, high) in enumerate(zip(bounds, bounds[1:])):
         if low == high:
             continue
-        own, part, many = owners[low:high], tokens[low:high].astype(np.uint32), several[low:high]
-        sizes = np.bincount(own, minlength=len(ids))
-        here = np.flatnonzero(sizes)
-        single = own[~many]
-        order = np.argsort(single.astype(np.uint16), kind="stable")
-        counted = [sizes, np.bincount(own[many], minlength=len(ids)), np.bincount(single, minlength=len(ids))]
-        rows.append([k, int(ids[0]), ids[here].tobytes(), *(x[here].astype(np.int32).tobytes() for x in counted),
-                     part[~many][order].tobytes(), part[many & first[low:high]].tobytes()])
-    names = [x.split()[0] for x in _FRAGMENTS.split(", ")]
-    kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 6
-    for row in rows:
-        yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds)], names)
+        tokens, owners = keys[low:high] >> np.uint64(16), keys[low:high].astype(np.uint16)
+        new = np.append(True, tokens[1:] != tokens[:-1])
+        single = new & np.append(new[1:], True)
+        known += np.bincount(owners[~single], minlength=len(ids))
+        tokens = tokens.astype(np.uint32)
+        yield row(k, tokens[single], owners[single], tokens[new & ~single], none)
+    yield row(0, none, none, none, np.stack([ids, sizes, known]))
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
-    """How many shingles of one fragment each document has, and how many of them others have too.
-
-    Documents stay together in the batches that sent them, so the rows do not multiply with fragments.
-    """
+    """How many shingles of one fragment each document shares with documents of other batches."""
     column = {name: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)] for name, kind in (
-        ("ids", np.int64), ("sizes", np.int32), ("known", np.int32), ("singles", np.int32),
-        ("tokens", np.uint32), ("repeated", np.uint32))}
-    values = np.sort(np.concatenate(column["tokens"] + 2 * column["repeated"]))
-    shared = values[1:][values[1:] == values[:-1]]
-    shared = np.append(shared[:1], shared[1:][shared[1:] != shared[:-1]])
-    counts = []
-    for known, singles, tokens in zip(column["known"], column["singles"], column["tokens"]):
-        met = np.zeros(len(tokens) + 1, np.int64)
-        if len(shared):
-            at = np.minimum(np.searchsorted(shared, tokens), len(shared) - 1)
-            np.cumsum(shared[at] == tokens, out=met[1:])
-        ends = np.cumsum(singles)
-        counts.append((known + met[ends] - met[ends - singles]).astype(np.int32).tobytes())
-    return pa.table({"batch": table.column("batch"), "ids": table.column("ids"), "sizes": table.column("sizes"),
-                     "shared": pa.array(counts, pa.binary())})
+        ("tokens", np.uint32), ("owners", np.uint16), ("repeated", np.uint32))}
+    values = np.concatenate(column["tokens"] + 2 * column["repeated"])
+    values.sort()
+    shared = np.unique(values[1:][values[1:] == values[:-1]])
+    owners, counts = [], []
+    for tokens, own in zip(column["tokens"], column["owners"]):
+        at = np.minimum(np.searchsorted(shared, tokens), max(len(shared) - 1, 0))
+        met = np.bincount(own[shared[at] == tokens] if len(shared) else own[:0])
+        own = np.flatnonzero(met)
+        owners.append(own.astype(np.uint16).tobytes())
+        counts.append(met[own].astype(np.uint32).tobytes())
+    return pa.table({"batch": table.column("batch"), "owners": pa.array(owners, pa.binary()),
+                     "shared": pa.array(counts, pa.binary()), "documents": table.column("documents")})
 
 
 def _sum_counts(table: pa.Table) -> pa.Table:
-    """Sums the partial counts of one batch of documents over all fragments."""
-    ids, sizes, shared = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-                          for name, kind in (("ids", np.int64), ("sizes", np.int32), ("shared", np.int32)))
-    ids, at = np.unique(ids, return_inverse=True)
-    return pa.table({"doc_id": ids, "n_shingles": np.bincount(at, sizes).astype(np.int64),
-                     "shared": np.bincount(at, shared).astype(np.int64)})
+    """Sums the partial counts of one batch of documents over all fragments; those without shingles drop out."""
+    owners, shared, documents = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
+                                 for name, kind in (("owners", np.uint16), ("shared", np.uint32), ("documents", np.int64)))
+    ids, sizes, known = documents.reshape(3, -1)
+    shared = known + np.bincount(owners, shared, len(ids)).astype(np.int64)
+    return pa.table({"doc_id": ids[sizes > 0], "n_shingles": sizes[sizes > 0], "shared": shared[sizes > 0]})
 
 
 def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:

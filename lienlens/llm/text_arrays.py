@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 18
+CHUNK_ROWS = 1 << 14
 
 WHITE_SPACE = frozenset([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = frozenset([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
@@ -60,7 +61,7 @@ class Words:
 
 
 def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Whole documents of a text column, about `size` bytes at a time; null is an empty text."""
+    """Whole documents of a text column, about `size` bytes and at most CHUNK_ROWS at a time; null is an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -72,7 +73,7 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + CHUNK_ROWS, len(column))
         yield Chunk(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
 
