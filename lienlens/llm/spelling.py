@@ -179,7 +179,7 @@ class Acceptor:
         low = np.searchsorted(keys, states << 32)
         many = np.searchsorted(keys, (states + 1) << 32) - low
         at = np.repeat(np.arange(len(states)), many)
-        return at, np.arange(len(at)) + np.repeat(low - np.append(0, np.cumsum(many)[:-1]), many)
+        return at, np.arange(len(at)) + np.repeat(low - np.cumsum(many) + many, many)
 
 
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]  # states of both words, and their numbers so far
@@ -214,7 +214,7 @@ def replaced_pairs(words: Acceptor) -> tuple[np.ndarray, np.ndarray]:
         states, first = onward[move], first[at] + skip[move]
         later = np.searchsorted(at, at, "right") - np.arange(len(at)) - 1  # sisters that follow
         left = np.repeat(np.arange(len(at)), later)
-        right = left + 1 + np.arange(len(left)) - np.repeat(np.append(0, np.cumsum(later)[:-1]), later)
+        right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(later) - later, later)
         pairs = _joined([pairs, (states[left], states[right], first[left], first[right])])
     return pairs[2], pairs[3]
 
