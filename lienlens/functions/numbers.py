@@ -13,11 +13,15 @@ _INTEGER_RE = r"^[+-]?[0-9]+$"
 
 
 def lenient_long(c: str | Column) -> Column:
-    """Strip, read a decimal number, truncate toward zero; NULL if unreadable or beyond 64 bits."""
+    """Strip, read a decimal number, truncate toward zero; NULL if unreadable or beyond 64 bits.
+
+    Without an exponent the digits before the point are the result, so large numbers stay exact.
+    """
     s = py_strip(c)
-    as_double = F.when(s.rlike(_DECIMAL_RE), s).try_cast("double")
+    whole = F.substring_index(s, ".", 1)
+    exact = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
     # try_cast of a double to bigint truncates toward zero and gives NULL on overflow.
-    return as_double.try_cast("bigint")
+    return F.when(s.rlike(_DECIMAL_RE), F.when(F.lower(s).contains("e"), s.try_cast("double").try_cast("bigint")).otherwise(exact))
 
 
 def strict_long(c: str | Column) -> Column:

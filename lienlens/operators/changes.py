@@ -63,3 +63,22 @@ def outbox_from_events(events: DataFrame) -> DataFrame:
     return latest.select(KEY, F.col("e.priority").alias("priority"),
                          F.col("e.snapshot_date").alias("since"),
                          F.lit(None).cast("timestamp").alias("enviado_at"))
+
+
+def lead_windows(snapshots: DataFrame) -> DataFrame:
+    """Unbroken runs of one callable priority per carrier, with what ended them.
+
+    A run starts where the priority differs from the carrier's snapshot before, so a missing week does
+    not break it and a priority that returns starts a new one. An open run has no next priority.
+    """
+    weeks = Window.partitionBy(KEY).orderBy("snapshot_date")
+    rows = distinct_snapshots(snapshots).select(
+        "*", F.lag("priority").over(weeks).alias("prev"), F.lag("snapshot_date").over(weeks).alias("prev_date"),
+        F.max("snapshot_date").over(Window.partitionBy(KEY)).alias("last_date"))
+    starts = rows.where(F.col("prev").isNull() | (F.col("prev") != F.col("priority"))).select(
+        KEY, F.col("snapshot_date").alias("since"), F.coalesce(F.lead("prev_date").over(weeks), "last_date").alias("last_seen"),
+        "priority", F.lead("priority").over(weeks).alias("next_priority"), F.lead("snapshot_date").over(weeks).alias("next_date"))
+    lost = (F.col("priority") == "P1") & F.coalesce(F.col("next_priority") == "P4", F.lit(False))
+    return starts.where(F.col("priority").isin(*CALLABLE)).select(
+        KEY, "since", "last_seen", "priority", "next_priority",
+        F.date_diff(F.coalesce("next_date", "last_seen"), "since").alias("days_open"), lost.alias("lost"))

@@ -52,9 +52,10 @@ def sql_name(x: str) -> str:
 
 def sql_lenient(x: str) -> str:
     s = sql_strip(x)
-    return (f"TRY_CAST(trunc(CASE WHEN regexp_full_match({s}, "
-            f"'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-            f"THEN TRY_CAST({s} AS DOUBLE) END) AS BIGINT)")
+    return (f"CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+            f"THEN TRY_CAST(regexp_replace(regexp_replace({s}, '\\..*$', ''), '^([+-]?)$', '0') AS BIGINT) "
+            f"WHEN regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)[eE][+-]?[0-9]+') "
+            f"THEN TRY_CAST(trunc(TRY_CAST({s} AS DOUBLE)) AS BIGINT) END")
 
 
 def sql_text(x: str) -> str:

@@ -101,10 +101,10 @@ def _commit(spark: SparkSession, root: str, version: str) -> None:
     spark.sql(f"REFRESH TABLE {table}")
 
 
-def _define_view(spark: SparkSession, root: str, name: str) -> None:
+def _define_view(spark: SparkSession, root: str, name: str, prefix: str = "") -> None:
     """The view of a table; its text is the same for every version."""
     newest = f"SELECT max({VERSION}) FROM {_catalog_name(COMMITS, root)}"
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * EXCEPT ({VERSION}) FROM {_catalog_name(name, root)} "
+    spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS SELECT * EXCEPT ({VERSION}) FROM {_catalog_name(name, root)} "
               f"WHERE {VERSION} = ({newest})")
 
 
@@ -125,13 +125,25 @@ def publish(spark: SparkSession, master_rows: DataFrame, filings: DataFrame, roo
                       spark.read.parquet(_part(root, "ucc_filings", version)))
     for name, agg in aggs.items():
         _write(agg, _part(root, name, version))
-    names = ("master", "ucc_filings", *aggs)
+    _switch_to(spark, root, version, ("master", "ucc_filings", *aggs))
+    return version
+
+
+def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], root: str, view_prefix: str = "") -> str:
+    """Write tables as one version under a root of their own and commit it; a failed write leaves the version before."""
+    version = _new_version_name()
+    for name, frame in frames.items():
+        _write(frame, _part(root, name, version))
+    _switch_to(spark, root, version, tuple(frames), view_prefix)
+    return version
+
+
+def _switch_to(spark: SparkSession, root: str, version: str, names: tuple[str, ...], view_prefix: str = "") -> None:
     for name in names:
         _register(spark, root, name)
     _commit(spark, root, version)
     for name in names:
-        _define_view(spark, root, name)
-    return version
+        _define_view(spark, root, name, view_prefix)
 
 
 def serving_aggregates(published_master: DataFrame,
