@@ -52,16 +52,27 @@ def likeness(a: Column, b: Column) -> Column:
     """Share of paragraphs, from 0 to 1, that the texts of two fingerprints have in common; two empty texts are alike."""
     @F.arrow_udf("double")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        tables_a, tables_b = _tables(a), _tables(b)
-        sizes = [np.array([row[0]["count"].sum() // HASHES if row else 0 for row in tables]) for tables in (tables_a, tables_b)]
-        found = differences(tables_a, tables_b)
-        both = sizes[0] - np.bincount(found.rows[found.sides > 0], minlength=len(a))
-        total = sizes[0] + sizes[1]
-        return pa.array(np.where(total == 0, 1.0, 2 * both / np.maximum(total, 1)))
+        return pa.array(shares(_tables(a), _tables(b)))
 
     return compare(a, b)
 
 
+def new_version(before: Column, text: Column) -> Column:
+    """Struct of `fingerprint`, that of a new text, and `likeness`, how much it has in common with an earlier fingerprint."""
+    @F.arrow_udf("struct<fingerprint:string,likeness:double>")
+    def compare(before: pa.Array, text: pa.Array) -> pa.Array:
+        prints, near, first = [], [], 0
+        for chunk in chunks(text):
+            new = pa.array(sketches(*paragraph_digests(chunk), chunk.rows), pa.string())
+            prints.append(new)
+            near.append(shares(_tables(before[first:first + chunk.rows]), _tables(new)))
+            first += chunk.rows
+        return pa.StructArray.from_arrays([pa.concat_arrays(prints) if prints else pa.array([], pa.string()),
+                                           pa.array(np.concatenate([np.zeros(0), *near]))], ["fingerprint", "likeness"])
+
+    return compare(before, text)
+
+
 def changed_paragraphs(a: Column, b: Column) -> Column:
     """Struct of `removed` and `added`: sorted digests of the paragraphs that only the first or only the second text has."""
     @F.arrow_udf("struct<removed:array<long>,added:array<long>>")
@@ -78,6 +89,15 @@ def changed_paragraphs(a: Column, b: Column) -> Column:
     return compare(a, b)
 
 
+def shares(a: list[list[np.ndarray]], b: list[list[np.ndarray]]) -> np.ndarray:
+    """Share of paragraphs that each two fingerprints have in common, 1 for two without any."""
+    sizes = [np.array([row[0]["count"].sum() // HASHES if row else 0 for row in tables], np.int64) for tables in (a, b)]
+    found = differences(a, b)
+    both = sizes[0] - np.bincount(found.rows[found.sides > 0], minlength=len(a))
+    total = sizes[0] + sizes[1]
+    return np.where(total == 0, 1.0, 2 * both / np.maximum(total, 1))
+
+
 def paragraph_digests(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """(document, digest) of the different paragraphs of each document.
 
@@ -113,7 +133,7 @@ def sketches(owners: np.ndarray, digests: np.ndarray, rows: int) -> list[str]:
         table = np.zeros((len(active), cells), _CELL)
         _add(table, at, digests, np.ones(len(at), np.int32))
         for row, owner in enumerate(active.tolist()):
-            result[owner] += table[row].tobytes()
+            result[owner] += b"".join(table[row][name].tobytes() for name in _CELL.names)
         failed = peel(table)[1]
         owners, digests, cells = owners[failed[at]], digests[failed[at]], cells * GROWTH
     return [base64.b64encode(x).decode() for x in result]
@@ -166,10 +186,14 @@ def _tables(column: pa.Array) -> list[list[np.ndarray]]:
     """The tables of each fingerprint, smallest first; empty and null ones have none."""
     rows = []
     for value in column.to_pylist():
-        cells, size, tables = np.frombuffer(base64.b64decode(value or ""), _CELL), FIRST_CELLS, []
-        while len(cells):
-            tables.append(cells[:size])
-            cells, size = cells[size:], size * GROWTH
+        cells, at, size, tables = base64.b64decode(value or ""), 0, FIRST_CELLS, []
+        while at < len(cells):
+            table = np.empty(size, _CELL)
+            for name in _CELL.names:  # column by column, so that stored fingerprints compress
+                table[name] = np.frombuffer(cells, _CELL[name], size, at)
+                at += size * _CELL[name].itemsize
+            tables.append(table)
+            size *= GROWTH
         rows.append(tables)
     return rows
 

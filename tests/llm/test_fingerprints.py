@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from lienlens.llm.fingerprints import changed_paragraphs, fingerprint, likeness, paragraph_digests
+from lienlens.llm.fingerprints import changed_paragraphs, fingerprint, likeness, new_version, paragraph_digests
 from lienlens.llm.text_arrays import chunks
 
 PICK = random.Random(3)
@@ -35,6 +35,12 @@ def test_differences_and_likeness_equal_those_of_the_whole_paragraph_sets(spark)
         assert row.likeness == (2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0)
 
 
+def test_a_new_version_gives_its_fingerprint_and_its_likeness_to_the_stored_one(spark):
+    frame = spark.createDataFrame(VERSIONS, "a string, b string").select(
+        new_version(fingerprint("a"), "b").alias("new"), fingerprint("b").alias("b"), likeness(fingerprint("a"), fingerprint("b")).alias("near"))
+    assert all((row.new.fingerprint, row.new.likeness) == (row.b, row.near) for row in frame.collect())
+
+
 def test_equal_texts_have_equal_fingerprints_wherever_they_stand(spark):
     text = "First. Second one! Third? " * 40 + "\nlast"
     rows = [(k, text if k % 3 else f"x{k}. y") for k in range(50)]
