@@ -43,36 +43,25 @@ def fingerprint(text: Column) -> Column:
     """Fingerprint of a text column as base64; null counts as an empty text, and equal texts have equal ones."""
     @F.arrow_udf("string")
     def sketch(text: pa.Array) -> pa.Array:
-        return pa.array([x for chunk in chunks(text) for x in sketches(*paragraph_digests(chunk), chunk.rows)], pa.string())
+        return text_fingerprints(text)
 
     return sketch(text)
 
 
+def text_fingerprints(texts: pa.Array) -> pa.Array:
+    """Fingerprint of each text of an Arrow column."""
+    return pa.array([x for chunk in chunks(texts) for x in sketches(*paragraph_digests(chunk), chunk.rows)], pa.string())
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Share of paragraphs, from 0 to 1, that the texts of two fingerprints have in common; two empty texts are alike."""
     @F.arrow_udf("double")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array(shares(_tables(a), _tables(b)))
+        return pa.array(fingerprint_likeness(a, b))
 
     return compare(a, b)
 
 
-def new_version(before: Column, text: Column) -> Column:
-    """Struct of `fingerprint`, that of a new text, and `likeness`, how much it has in common with an earlier fingerprint."""
-    @F.arrow_udf("struct<fingerprint:string,likeness:double>")
-    def compare(before: pa.Array, text: pa.Array) -> pa.Array:
-        prints, near, first = [], [], 0
-        for chunk in chunks(text):
-            new = pa.array(sketches(*paragraph_digests(chunk), chunk.rows), pa.string())
-            prints.append(new)
-            near.append(shares(_tables(before[first:first + chunk.rows]), _tables(new)))
-            first += chunk.rows
-        return pa.StructArray.from_arrays([pa.concat_arrays(prints) if prints else pa.array([], pa.string()),
-                                           pa.array(np.concatenate([np.zeros(0), *near]))], ["fingerprint", "likeness"])
-
-    return compare(before, text)
-
-
 def changed_paragraphs(a: Column, b: Column) -> Column:
     """Struct of `removed` and `added`: sorted digests of the paragraphs that only the first or only the second text has."""
     @F.arrow_udf("struct<removed:array<long>,added:array<long>>")
@@ -89,10 +78,11 @@ def changed_paragraphs(a: Column, b: Column) -> Column:
     return compare(a, b)
 
 
-def shares(a: list[list[np.ndarray]], b: list[list[np.ndarray]]) -> np.ndarray:
-    """Share of paragraphs that each two fingerprints have in common, 1 for two without any."""
-    sizes = [np.array([row[0]["count"].sum() // HASHES if row else 0 for row in tables], np.int64) for tables in (a, b)]
-    found = differences(a, b)
+def fingerprint_likeness(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """Share of paragraphs that each two fingerprints of two Arrow columns have in common, 1 for two without any."""
+    one, other = _tables(a), _tables(b)
+    sizes = [np.array([row[0]["count"].sum() // HASHES if row else 0 for row in tables], np.int64) for tables in (one, other)]
+    found = differences(one, other)
     both = sizes[0] - np.bincount(found.rows[found.sides > 0], minlength=len(a))
     total = sizes[0] + sizes[1]
     return np.where(total == 0, 1.0, 2 * both / np.maximum(total, 1))
