@@ -33,23 +33,32 @@ BLOCKS = frozenset("""address article aside blockquote body caption dd details d
     footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody tfoot thead
     tr ul""".split())
 REGIONS = frozenset("article body div main section table td".split())
-FURNITURE = frozenset("""aside button datalist dialog footer form head iframe menu nav noscript object script select
+FURNITURE = frozenset("""aside button datalist dialog footer head iframe label legend menu nav noscript object script select
     style svg template textarea title""".split())
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+PARAGRAPHS = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
+DRAWINGS = ("svg", "math")  # inside them a tag may close itself
+# Elements whose end tag may be left out, with the open ones that they end; lists and tables keep what is around them open.
+ENDS = {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
+ENDS |= dict.fromkeys(("thead", "tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody", "tfoot"})
+SCOPES = frozenset([*ENDS, "table", "ul", "ol", "dl"])
 # Words in class, id or role that name page furniture.
 FURNITURE_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice pager pagination
     popup promo promoted related replies search share sharing sidebar signup social sponsor sponsored subscribe
     toolbar widget""".split())
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
+COMMENT_WEIGHT = 1e-6  # so reader comments are a page's text only if there is no other
 _NAME_PARTS = re.compile(r"[^a-z]+")
 
 
 class Block(NamedTuple):
-    """A block of text, the tags and the letters of links in it, its enclosing regions, and if it is a main heading."""
+    """A block of text, the tags and the letters of links in it, its innermost region, and if it is a main heading."""
 
     text: str
     tags: int
     links: int
-    path: tuple[int, ...]
+    region: int
     title: bool
 
 
@@ -81,23 +90,17 @@ def extract_text(page: str) -> str:
     if not blocks:
         return ""
     dense = dense_blocks(np.array([len(block.text) / (1 + block.tags) for block in blocks]))
-    paths = [block.path for block, high in zip(blocks, dense) if high]
-    region = paths[0]
-    for path in paths[1:]:
-        region = region[:shared_length(region, path)]
-    depths = [shared_length(region, block.path) for block in blocks]
-    depth = whole_text(blocks, depths, [parser.articles.get(k, "") for k in region])
+    region = parser.common_region([block.region for block, high in zip(blocks, dense) if high])
+    path = parser.regions_around(region)
+    shared = parser.shared_depths(path)
+    depths = [shared[block.region] for block in blocks]
+    depth = whole_text(blocks, depths, [parser.articles.get(k, "") for k in path])
     kept = [k for k, shared in enumerate(depths) if shared >= depth]
     if not any(blocks[k].title for k in kept):
         kept = [k for k in range(kept[0]) if blocks[k].title][-1:] + kept
     return "\n\n".join(blocks[k].text for k in kept)
 
 
-def shared_length(a: tuple[int, ...], b: tuple[int, ...]) -> int:
-    """How many regions two paths have in common."""
-    return next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-
-
 def whole_text(blocks: list[Block], depths: list[int], tags: list[str]) -> int:
     """Depth of the region that holds the whole text, on the path to its dense part.
 
@@ -150,13 +153,14 @@ class BlockParser(HTMLParser):
         self._open: list[tuple[str, bool, int, int]] = []
         self._counts: Counter[str] = Counter()
         self._hidden = 0
-        self._path: tuple[int, ...] = ()
-        self._regions = 0
+        self._region = 0  # innermost open one; 0 is the page
+        self._parents = [0]  # the region around each region, always one with a smaller number
+        self._scopes: list[str] = []  # open elements that may end without a tag, and those that bound them
         self._text: list[tuple[str, int]] = []
         self._tags = 0
         self._links = 0
         self._named = 0  # innermost open element with a furniture name; 0 is none
-        self._around = [(0, 0)]  # for each of them the next one around it, and how many there are with it
+        self._around = [(0, 1.0)]  # for each of them the next one around it, and the weight of text in it
         self._article = 0
         self._article_in = {0: 0}  # the innermost named element around each article
         self._letters: Counter[tuple[int, int]] = Counter()  # outside links, by named element and article
@@ -172,7 +176,7 @@ class BlockParser(HTMLParser):
         """The named elements around the main text: the article, or else the text, that weighs most."""
         best, named = 0.0, 0
         for (inside, article), letters in self._letters.items():
-            weight = letters * NAME_WEIGHT ** self._around[inside][1] * (ARTICLE_WEIGHT if article else 1)
+            weight = letters * self._around[inside][1] * (ARTICLE_WEIGHT if article else 1)
             if weight > best and (inside == self._article_in[article] or letters >= LEAST_NAMED_TEXT):
                 best, named = weight, inside
         shown = {0}
@@ -181,41 +185,89 @@ class BlockParser(HTMLParser):
             named = self._around[named][0]
         return shown
 
+    def common_region(self, regions: list[int]) -> int:
+        """The innermost region that holds all of these."""
+        held = np.bincount(regions, minlength=len(self._parents)).tolist()
+        for region in range(len(held) - 1, 0, -1):
+            if held[region] == len(regions):
+                return region
+            held[self._parents[region]] += held[region]
+        return 0
+
+    def regions_around(self, region: int) -> list[int]:
+        """The region and all around it, the outermost first."""
+        path = []
+        while region:
+            path.append(region)
+            region = self._parents[region]
+        return path[::-1]
+
+    def shared_depths(self, path: list[int]) -> list[int]:
+        """How many regions of a path hold each region of the page."""
+        depths, on_path = [0], {region: k for k, region in enumerate(path, 1)}
+        for region in range(1, len(self._parents)):
+            depths.append(on_path.get(region, depths[self._parents[region]]))
+        return depths
+
     def _end_block(self) -> None:
         if self._text:
-            self._blocks.append((self._text, Block("", self._tags, self._links, self._path, self._counts["h1"] > 0)))
+            self._blocks.append((self._text, Block("", self._tags, self._links, self._region, self._counts["h1"] > 0)))
         self._text, self._tags, self._links = [], 0, 0
 
+    def _named_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+        """Whether an element is named like furniture, and like reader comments; a form counts as furniture.
+
+        For a paragraph of an article one word of a name is not enough: all words of `cookie-notice` say so.
+        """
+        names = [_NAME_PARTS.split(name) for key, value in attrs if key in ("class", "id", "role") and value
+                 for name in value.lower().split()]
+        enough = all if tag in PARAGRAPHS and (self._counts["article"] or self._counts["main"]) else any
+        named = tag == "form" or any(enough(part in FURNITURE_NAMES for part in parts if part) for parts in names if any(parts))
+        return named, any(next(filter(None, parts), "") in COMMENT_NAMES for parts in names)
+
+    def _end_implied(self, tag: str) -> None:
+        """Closes what this start tag ends: an open head, and cells, rows and items whose end tags are left out."""
+        if self._counts["head"] and tag not in IN_HEAD and self._open[-1][0] == "head":
+            self._close("head")
+        while self._scopes and self._scopes[-1] in ENDS.get(tag, ()):
+            self._close(self._scopes[-1])
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_block()
             if self._counts["p"]:
                 self._close("p")
-        elif tag in ("br", "td", "th"):
+        self._end_implied(tag)
+        if tag in ("br", "td", "th"):
             self._text.append((" ", 0))
         self._tags += 1
         if tag in VOID:
             return
         hidden = tag in FURNITURE or (tag == "header" and not self._counts["article"] and not self._counts["main"])
         self._open.append((tag, hidden, self._named, self._article))
-        if tag not in ("html", "body", "article", "main") and any(
-                name in ("class", "id", "role") and value and not FURNITURE_NAMES.isdisjoint(_NAME_PARTS.split(value.lower()))
-                for name, value in attrs):
-            self._around.append((self._named, self._around[self._named][1] + 1))
-            self._named = len(self._around) - 1
+        if tag in SCOPES:
+            self._scopes.append(tag)
+        if tag not in ("html", "body", "article", "main"):
+            named, comments = self._named_furniture(tag, attrs)
+            if named:
+                weight = self._around[self._named][1] * (COMMENT_WEIGHT if comments else NAME_WEIGHT)
+                self._around.append((self._named, weight))
+                self._named = len(self._around) - 1
         if tag in REGIONS:
-            self._regions += 1
-            self._path += (self._regions,)
+            self._parents.append(self._region)
+            self._region = len(self._parents) - 1
         if tag in ("article", "main"):
-            self.articles[self._regions] = tag
+            self.articles[self._region] = tag
         if tag in ("article", "main") and not self._counts["article"]:
-            self._article = self._regions
+            self._article = self._region
             self._article_in[self._article] = self._named
         self._counts[tag] += 1
         self._hidden += hidden
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in DRAWINGS or any(self._counts[name] for name in DRAWINGS):
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -229,10 +281,14 @@ class BlockParser(HTMLParser):
             closed, hidden, self._named, self._article = self._open.pop()
             self._counts[closed] -= 1
             self._hidden -= hidden
+            if closed in SCOPES:
+                self._scopes.pop()
             if closed in REGIONS:
-                self._path = self._path[:-1]
+                self._region = self._parents[self._region]
 
     def handle_data(self, data: str) -> None:
+        if self._hidden and self._open[-1][0] == "head" and not data.isspace():
+            self._close("head")
         if not self._hidden:
             self._text.append((data, self._named))
             letters = len(data.strip())

@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import tracemalloc
+
 from pyspark.sql import functions as F
 
 from lienlens.llm.main_text import extract_text, main_text
@@ -51,6 +53,49 @@ def test_whole_article_around_its_dense_part():
     assert extract_text(beside) == extract_text(inside) == "\n\n".join(["Title", *long])
 
 
+BODY = [f"{k} {'long text ' * 30}".strip() for k in range(4)]
+ARTICLE = "<article>" + "".join(f"<p>{text}</p>" for text in BODY) + "</article>"
+
+
+def test_end_tags_left_out():
+    for page in (f"<html><head><title>T</title><body>{ARTICLE}</body></html>", f"<head><meta charset=utf-8><style>p{{}}</style>{ARTICLE}",
+                 f"<body><svg/>{ARTICLE}</body>", f"<body><svg><path/><g></g></svg>{ARTICLE}</body>"):
+        assert extract_text(page) == "\n\n".join(BODY), page
+    assert extract_text("<head><title>T</title>Text of a page") == "Text of a page"
+    cells = "".join(f"<tr><td>{text}<td>{text}" for text in BODY)
+    assert extract_text(f"<body><table>{cells}</table></body>").split() == " ".join(f"{text} {text}" for text in BODY).split()
+
+
+def test_form_around_the_page_or_beside_the_text():
+    search = '<label>Search</label><input name="q"><select><option>All</option></select>'
+    assert extract_text(f"<body><form>{search}{ARTICLE}</form></body>") == "\n\n".join(BODY)
+    assert extract_text(f"<body><form>{search} Write to us</form>{ARTICLE}</body>") == "\n\n".join(BODY)
+
+
+def test_comments_longer_than_the_text():
+    comments = "".join(f'<div class="comment"><p>{k} I liked to read this very much.</p></div>' for k in range(30))
+    text = "<p>First short paragraph.</p><p>Second short paragraph.</p>"
+    for name in ('id="comments"', 'class="comment-list"', 'class="replies"'):
+        page = f"<body><div>{text}</div><div {name}>{comments}</div></body>"
+        assert extract_text(page) == "First short paragraph.\n\nSecond short paragraph.", name
+
+
+def test_paragraph_of_an_article_with_a_word_of_furniture_in_its_name():
+    page = ARTICLE.replace("<p>3", '<p class="search-results-note">3').replace("<p>2", '<p class="cookie-notice">2')
+    assert extract_text(page) == "\n\n".join([*BODY[:2], BODY[3]])
+
+
+def test_memory_grows_with_the_page():
+    peaks = []
+    for cells in (2_000, 8_000):
+        page = "<table><tr>" + "<td>cell<div>x" * cells
+        tracemalloc.start()
+        assert extract_text(page).count("cell") == cells
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 6 * peaks[0]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain text", "<p>cut off <b>page", "<nav>only a menu</nav>", "</div></p><p>x", "<b>" * 50_000 + "deep",
              PAGE[:PAGE.index("Short.") + 6]]
