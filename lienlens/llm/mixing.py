@@ -70,14 +70,21 @@ def mix_documents(documents: DataFrame, weights: Mapping[tuple, float] = WEIGHTS
 
 def _budgets(leaves: DataFrame, paths: list[str], weights: Mapping[tuple, float], budget: int | None,
              epochs: int) -> DataFrame:
-    """Adds the budget of each leaf, level by level from the root."""
+    """Adds the budget of each leaf, level by level from the root.
+
+    Leaves below a weight of 0 are left out first, so that no node counts on room that it may not use.
+    """
+    used = F.lit(True)
+    for depth in range(1, len(paths) + 1):
+        used &= _weight(paths[:depth], weights) > 0
     leaves = leaves.withColumn("room", F.col("tokens") * epochs)
     total = F.sum("tokens") if budget is None else F.lit(budget)
-    given = leaves.agg(F.least(total, F.sum("room")).cast("double").alias("budget"))
+    given = leaves.agg(F.least(total, F.sum(F.when(used, F.col("room")))).cast("double").alias("budget"))
+    leaves = leaves.where(used)
     for depth in range(1, len(paths) + 1):
         node, parent = paths[:depth], paths[:depth - 1]
         rooms = leaves.groupBy(*node).agg(F.sum("room").cast("double").alias("room"))
-        rooms = rooms.withColumn("weight", _weight(node, weights)).where("weight > 0")
+        rooms = rooms.withColumn("weight", _weight(node, weights))
         given = (rooms.join(given, parent) if parent else rooms.join(F.broadcast(given))).withColumn(
             "budget", _shares(parent)).select(*node, "budget")
     return leaves.join(given, paths)

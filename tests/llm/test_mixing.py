@@ -33,6 +33,13 @@ def test_shortage_of_a_whole_domain_goes_to_others_and_zero_weight_leaves_out(sp
     assert {r["doc_id"] for r in rows} == {r["doc_id"] for r in mix_documents(docs, {("f",): 0.0}, budget=900, epochs=1).collect()}
 
 
+def test_zero_weight_inside_a_domain_leaves_the_budget_to_the_others(spark):
+    docs = table(spark, {("d", "en", "a"): 1, ("d", "de", "b"): 200, ("e", "en", "c"): 200})
+    rows = mix_documents(docs, {("d", "de"): 0.0}, budget=1000, epochs=1).collect()
+    assert words(rows) == {("d", "en", "a"): 10, ("e", "en", "c"): 990}
+    assert mix_documents(docs, {("d",): 0.0, ("e",): 0.0}, budget=1000).collect() == []
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b", "d", "en", "s", "x"), (1, "a b", "d", "en", "s", "x"), (None, "c", None, None, None, "x"),
                                   (3, None, "d", "en", "s", "x"), (4, "", "d", "en", "s", "x")],
