@@ -189,12 +189,14 @@ def fit_formats(documents: DataFrame) -> list[Automaton]:
 def find_secrets(text: str, formats: list[Automaton]) -> list[Span]:
     """Pattern spans and the candidates that fit a learned format, by start and kind."""
     spans = pattern_spans(text)
-    found = []
+    found, at, reached = [], 0, 0  # `reached`: end of the pattern spans that start before the candidate's end
     for m in _CANDIDATE.finditer(text):
         value = m[0]
+        while at < len(spans) and spans[at][1] < m.end():
+            reached, at = max(reached, spans[at][2]), at + 1
         if not (any("0" <= c <= "9" for c in value) and any(c.isalpha() for c in value)):
             continue
-        if any(start < m.end() and m.start() < end for _, start, end in spans):
+        if reached > m.start():
             continue
         if any(automaton.score(value) >= automaton.least for automaton in formats):
             found.append((FORMAT, *m.span()))
