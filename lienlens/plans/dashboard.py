@@ -213,12 +213,12 @@ def dashboard_bundle(spark: SparkSession, base_dir: str, out_dir: str | None = N
     types = reports.secured_type_totals(spark, base_dir)
     types_json = types.agg(F.to_json(F.map_from_entries(F.collect_list(
         F.struct("type", "sum_carriers"))), opts).alias("j"))
-    cov = reports.coverage_by_registry(spark, base_dir)
+    cov = reports.registry_coverage(spark, base_dir)
     state_json = cov.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct(
         "code", F.struct(F.col("carriers").alias("total"),
                          (F.col("found") + F.col("not_found") + F.col("error")).alias("scraped"),
                          "pct", "found", F.col("not_found").alias("notFound"),
-                         F.col("error").alias("errors"))))), opts).alias("j"))
+                         F.col("error").alias("errors"), F.col("last_scraped").alias("lastScrapedAt"))))), opts).alias("j"))
     sample = searchable_sample(spark, base_dir, n_search)
     entries = search_entries(spark, base_dir, sample, as_of)
     search_json = _array_of(entries, F.struct("name", "dot", "filings"), F.col("pos")).select(

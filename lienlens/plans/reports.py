@@ -50,28 +50,34 @@ def coverage_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def coverage_by_registry(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lookup outcomes per registry code for census carriers, with percent searched.
+    """Lookup outcomes per registry code for census carriers, with percent searched."""
+    return registry_coverage(spark, base_dir).drop("last_scraped")
+
+
+def registry_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lookup outcomes per registry code, with percent searched and the time of the last lookup.
 
     A logged carrier counts under every registry holding its filings (else its
     state, else FL), so a carrier in two registries counts in both.
     """
     c = carriers(spark, base_dir, ["phy_state"])
-    log = tables.scrape_log(spark, base_dir).select("dot_number", "status")
+    log = tables.scrape_log(spark, base_dir).select("dot_number", "status", "scraped_at")
     regs = (tables.ucc_filings(spark, base_dir).where(F.col("state_registry").isNotNull())
             .select("dot_number", "state_registry").distinct())
     logged = c.join(log, "dot_number", "inner").join(regs, "dot_number", "left")
-    coded = logged.select(F.coalesce("state_registry", "phy_state", F.lit("FL")).alias("code"), "status")
+    coded = logged.select(F.coalesce("state_registry", "phy_state", F.lit("FL")).alias("code"), "status", "scraped_at")
     s = F.col("status")
     by_code = coded.groupBy("code").agg(
         F.count_if(s == "found").cast("bigint").alias("found"),
         F.count_if(s == "not_found").cast("bigint").alias("not_found"),
         F.count_if(s == "error").cast("bigint").alias("error"),
+        F.max("scraped_at").alias("last_scraped"),
     )
     per_state = c.groupBy(F.col("phy_state").alias("code")).agg(
         F.count(F.lit(1)).cast("bigint").alias("carriers"))
     j = by_code.join(per_state, "code", "left").select(
         "code", F.coalesce("carriers", F.lit(0)).cast("bigint").alias("carriers"),
-        *[F.coalesce(x, F.lit(0)).cast("bigint").alias(x) for x in ("found", "not_found", "error")])
+        *[F.coalesce(x, F.lit(0)).cast("bigint").alias(x) for x in ("found", "not_found", "error")], "last_scraped")
     searched = F.col("found") + F.col("not_found") + F.col("error")
     return j.select("*", F.when(F.col("carriers") > 0,
                                 pct_half_even(searched, F.col("carriers"))).alias("pct"))

@@ -85,6 +85,11 @@ def test_priorities_and_run_summary(spark, base):
                        "P4": (1, 6.7), "ERROR": (6, 40.0)}
 
 
+def test_liens_by_type_of_lender(spark, base):
+    rows = registry.lookup_run_lenders(spark, base).collect()
+    assert {(r["state_registry"], r["party_type"]): r["n"] for r in rows} == {("FL", "bank"): 5, ("FL", "other"): 1, ("CA", "other"): 1}
+
+
 def test_details_win_unless_empty(spark, base):
     rows = {(r["dot_number"], r["ucc_number"]): r for r in registry.filing_detail_enrich(spark, base).collect()}
     soon, broken = rows["soon", "N1"], rows["broken detail", "N1"]
