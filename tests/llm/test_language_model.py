@@ -7,6 +7,7 @@ import pytest
 
 from lienlens.llm import language_model
 from lienlens.llm.language_model import fit_language_model, score_texts
+from lienlens.llm.shared_arrays import arrow_address
 from rules import LOWER, WORD, documents, prose
 
 
@@ -59,3 +60,8 @@ def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []))
     assert [r["n_known"] for r in score_texts(documents(spark, ["a b"]), model).collect()] == [0]
     assert score_texts(documents(spark, []), model).collect() == []
+
+
+def test_addresses_of_shared_storage():
+    assert arrow_address("s3a://bucket/models") == "s3://bucket/models"
+    assert arrow_address("hdfs://host/models") == "hdfs://host/models" and arrow_address("/models") == "/models"
