@@ -24,9 +24,13 @@ from lienlens.schema import (
     CARRIER_COLUMNS, CARRIER_PREVIEW_COLUMNS, CENSUS_COLUMNS, QUANTITY_COLUMNS,
     RAW_PREVIEW_COLUMNS,
 )
-from lienlens.session import new_work_dir
+from lienlens.session import new_work_dir, write_once
+from lienlens.sources import buckets as store
 from lienlens.sources import census_api, census_csv, tables
 
+CARRIERS = "carriers"
+CARRIER_BUCKETS = 16  # some 100 MB each for a national census
+
 # ------------------------------------------------------------------ refresh
 
 
@@ -91,12 +95,28 @@ def carriers_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     return oc.type_carriers(tables.census_raw(spark, base_dir)).select(*CARRIER_PREVIEW_COLUMNS)
 
 
-def carrier_keyed_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the typed incremental pull into carriers and store the result."""
-    root = out_dir or new_work_dir(spark, "carrier_upsert")
-    path = os.path.join(root, "carriers")
-    write_carriers(oc.refresh_carriers(tables.census_raw(spark, base_dir), tables.census_delta(spark, base_dir)), path)
-    return spark.read.parquet(path).select(*CARRIER_PREVIEW_COLUMNS)
+def upsert_carriers(spark: SparkSession, root: str, delta_raw: DataFrame) -> None:
+    """Brings an incremental pull into the stored carriers; only buckets of its carriers are rewritten."""
+    incoming = write_once(oc.carriers_from_census(delta_raw), "carrier_delta")
+    numbers = store.touched_buckets(spark, root, incoming.select("dot_number"))
+    held = store.read_table(spark, root, CARRIERS, numbers)
+    store.replace_buckets(spark, root, {CARRIERS: oc.upsert_by_key(held, incoming)}, "dot_number", numbers)
+
+
+def carrier_keyed_upsert(spark: SparkSession, base_dir: str, root: str | None = None,
+                         buckets: int = CARRIER_BUCKETS) -> DataFrame:
+    """Upsert the typed incremental pull into the carriers stored in buckets under ``root``.
+
+    Without stored carriers, they are first made from the full pull, with the incremental one applied.
+    """
+    root = root or os.path.join(new_work_dir(spark, "carrier_upsert"), CARRIERS)
+    delta = tables.census_delta(spark, base_dir)
+    if store.store_exists(spark, root):
+        upsert_carriers(spark, root, delta)
+    else:
+        rows = oc.refresh_carriers(tables.census_raw(spark, base_dir), delta)
+        store.create_store(spark, root, {CARRIERS: rows}, "dot_number", buckets)
+    return store.read_table(spark, root, CARRIERS).select(*CARRIER_PREVIEW_COLUMNS)
 
 
 def carrier_insert_missing(spark: SparkSession, base_dir: str) -> DataFrame:

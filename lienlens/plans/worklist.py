@@ -10,11 +10,13 @@ from lienlens.functions.numbers import pct_half_even
 from lienlens.functions.text import py_strip
 from lienlens.operators.census import active_raw, latest_raw, latest_typed
 from lienlens.operators.ordering import with_position
-from lienlens.plans.common import sql_active_raw, sql_latest, sql_strip
+from lienlens.plans.common import carriers, sql_active_raw, sql_carriers, sql_latest, sql_strip
 from lienlens.sources import tables
 
 DEFAULT_STATE = "CA"
 RUN_AS_OF = "2027-01-01T00:00:00Z"
+SECONDS_APART = {"FL": 1.0, "CA": 2.5}  # permitted pace of each registry that can be asked
+REASONS = ("expiring", "failed", "new", "stale")
 
 
 def state_carriers(spark: SparkSession, base_dir: str, state: str = DEFAULT_STATE,
@@ -100,6 +102,32 @@ def backfill_progress(spark: SparkSession, base_dir: str, state: str = DEFAULT_S
                       pct_half_even(F.col("done"), F.col("total")).alias("pct"))
 
 
+def lookup_plan(spark: SparkSession, base_dir: str, as_of: str = RUN_AS_OF, max_age: int = 30) -> DataFrame:
+    """Every lookup that is due, in the order of its registry's queue, with the reason and its earliest start.
+
+    Liens about to expire come first, then failed lookups, carriers never looked up, and lookups older than
+    `max_age` days. Both queues are numbered by one distributed sort; a registry takes one request at a time.
+    """
+    c = carriers(spark, base_dir, ["phy_state", "mcs150_date"]).where(F.col("phy_state").isin(*SECONDS_APART))
+    expiring = tables.ucc_filings(spark, base_dir).where(F.col("alert_priority").isin("P2b", "P2c")).select(
+        "dot_number", F.col("state_registry").alias("phy_state"), F.lit(0).alias("_expiring")).distinct()
+    log = tables.scrape_log(spark, base_dir).select(
+        "dot_number", F.col("status").eqNullSafe("error").alias("_failed"),
+        (F.try_to_timestamp("scraped_at") < _cutoff(as_of, max_age)).alias("_stale"))
+    rank = (F.when(F.col("_expiring").isNotNull(), 0).when(F.col("_failed"), 1)
+            .when(F.col("_failed").isNull(), 2).when(F.col("_stale"), 3))
+    due = c.join(expiring, ["dot_number", "phy_state"], "left").join(log, "dot_number", "left").select(
+        F.col("phy_state").alias("registry"), "dot_number", "mcs150_date", rank.alias("_rank")).where("_rank IS NOT NULL")
+    ranked = with_position(due, [F.col("registry"), F.col("_rank"), F.col("mcs150_date").desc_nulls_last(), F.col("dot_number")])
+    first = ranked.groupBy("registry").agg(F.min("pos").alias("_first"))  # one row for each registry
+    pos = F.col("pos") - F.col("_first")
+    apart = F.create_map(*[F.lit(x) for pair in SECONDS_APART.items() for x in pair])
+    return ranked.join(F.broadcast(first), "registry").select(
+        "registry", (pos + 1).alias("pos"), "dot_number",
+        F.element_at(F.array(*map(F.lit, REASONS)), F.col("_rank") + 1).alias("reason"),
+        (pos * apart[F.col("registry")]).alias("starts_after"))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the work lists (default state CA, run date 2027-01-01).
 
@@ -141,3 +169,18 @@ SELECT 'CA' AS state, total, done, total - done AS pending,
             ELSE round_even(CAST(100 * done AS DECIMAL(38, 10)) / total, 1)::DOUBLE END AS pct
 FROM a
 """
+
+LOOKUP_PLAN_SQL = f"""
+WITH due AS (
+  SELECT c.phy_state AS registry, c.dot_number, c.mcs150_date,
+         CASE WHEN EXISTS (SELECT 1 FROM ucc_filings u WHERE u.dot_number = c.dot_number AND u.state_registry = c.phy_state
+                           AND u.alert_priority IN ('P2b', 'P2c')) THEN 0
+              WHEN l.status = 'error' THEN 1 WHEN l.dot_number IS NULL THEN 2
+              WHEN TRY_CAST(l.scraped_at AS TIMESTAMPTZ) < {_RUN_CUTOFF.format(days=30)} THEN 3 END AS reason
+  FROM ({sql_carriers()}) c LEFT JOIN scrape_log l USING (dot_number) WHERE c.phy_state IN ('FL', 'CA')),
+p AS (SELECT *, row_number() OVER (PARTITION BY registry ORDER BY reason, mcs150_date DESC NULLS LAST, dot_number) AS pos
+      FROM due WHERE reason IS NOT NULL)
+SELECT registry, pos, dot_number, ['expiring', 'failed', 'new', 'stale'][reason + 1] AS reason,
+       (pos - 1) * CASE registry WHEN 'FL' THEN 1.0 ELSE 2.5 END::DOUBLE AS starts_after
+FROM p
+"""
