@@ -29,7 +29,7 @@ from lienlens.sources import buckets as store
 from lienlens.sources import census_api, census_csv, tables
 
 CARRIERS = "carriers"
-CARRIER_BUCKETS = 16  # some 100 MB each for a national census
+CARRIER_BUCKETS = 8  # some 100 MB each for a national census
 
 # ------------------------------------------------------------------ refresh
 

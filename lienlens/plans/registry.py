@@ -1,9 +1,9 @@
 """Registry jobs: flatten landed replies, label and score lookups, link
 registry debtors to carriers, and merge lookups into the log and filings.
 
-The lookup log and the filings are published together: both are written under
-one new version folder and a commit marker is written last, so a reader that
-follows the marker never sees one table without the other.
+The lookup log and the filings are stored together in buckets of the carrier:
+one commit brings a batch into both, so a reader never sees one table without the
+other.
 """
 
 from __future__ import annotations
@@ -22,9 +22,12 @@ from lienlens.operators import registry as rg
 from lienlens.operators.census import active_raw, latest_typed
 from lienlens.plans.common import sql_active_raw, sql_latest, sql_name, sql_strip
 from lienlens.plans.reports import classify_sql
-from lienlens.schema import FILING_COLUMNS, LOG_COLUMNS
+from lienlens.schema import FILING_COLUMNS
 from lienlens.session import new_work_dir, write_once
 from lienlens.sources import tables
+from lienlens.streaming.lookups import current_log, store_lookups
+
+LOOKUP_BUCKETS = 8
 
 
 def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,34 +117,19 @@ def filings_replace(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return spark.read.parquet(path).select("dot_number", "state_registry", "match_found", "ucc_number")
 
 
-def publish_lookups(log: DataFrame, filings: DataFrame, root: str) -> str:
-    """Write the log and the filings as one version; the commit marker goes last."""
-    log.select(*LOG_COLUMNS).write.mode("overwrite").parquet(os.path.join(root, "scrape_log"))
-    filings.select(*FILING_COLUMNS).write.mode("overwrite").partitionBy("state_registry").parquet(
-        os.path.join(root, "ucc_filings"))
-    spark = log.sparkSession
-    spark.createDataFrame([("committed",)], "state string").coalesce(1).write.mode(
-        "overwrite").json(os.path.join(root, "_commit"))
-    return root
-
-
-def enrich(spark: SparkSession, responses: DataFrame, log: DataFrame,
-           filings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New lookup log and filings after a batch of landed replies."""
-    scored, found = rg.score_lookups(write_once(rg.landed(responses), "replies"))
-    # The log and the filings both read the scored lookups.
-    scored, found = write_once(scored, "lookups"), write_once(found, "found")
-    new_log = om.upsert_log(log, om.new_log_entries(scored))
-    new_filings = om.replace_filings(filings, scored, found)
-    return new_log, new_filings
-
-
-def registry_enrichment(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score the landed replies, merge them into the log and filings, publish both."""
-    new_log, new_filings = enrich(spark, tables.registry_responses(spark, base_dir),
-                                  tables.scrape_log(spark, base_dir), tables.ucc_filings(spark, base_dir))
-    root = publish_lookups(new_log, new_filings, out_dir or new_work_dir(spark, "registry_enrichment"))
-    return spark.read.parquet(os.path.join(root, "scrape_log"))
+def registry_enrichment(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        buckets: int = LOOKUP_BUCKETS) -> DataFrame:
+    """Score the landed replies and merge them into the stored log and filings with one commit.
+
+    The tables are kept in buckets under ``out_dir`` and made from the landed ones on the first run. A
+    later run rewrites only the buckets of the carriers that were looked up; a repeat changes nothing.
+    """
+    root = out_dir or new_work_dir(spark, "registry_enrichment")
+    replies = write_once(rg.landed(tables.registry_responses(spark, base_dir)), "replies")
+    scored, found = rg.score_lookups(replies)
+    store_lookups(tables.scrape_log(spark, base_dir), tables.ucc_filings(spark, base_dir), root, scored,
+                  write_once(found, "found"), buckets)
+    return current_log(spark, root)
 
 
 def stamp_filing_priority(spark: SparkSession, base_dir: str) -> DataFrame:
