@@ -25,6 +25,7 @@ from lienlens.llm.text_arrays import chunks
 
 KINDS = ("email", "ip", "card", "phone")
 MOST_ATOMS = 16
+MOST_KNOWN = 100_000  # scores of segments kept at a time, while a stretch is solved
 TRAINING_STRETCHES = 80  # of each kind, and without personal data
 TRAINING_LENGTH = 80
 PASSES = 12
@@ -116,28 +117,45 @@ class SpanModel:
     steps: np.ndarray
 
     def best_spans(self, text: str) -> list[Span]:
-        """The most likely spans of a stretch; kinds and boundaries are chosen together."""
-        lattice = _lattice(text, self.features)
-        scores = lattice.scores(self.weights)
-        best = np.full((lattice.size + 1, len(KINDS) + 1), -np.inf)
+        """The most likely spans of a stretch; kinds and boundaries are chosen together.
+
+        Segments are built and scored for some ends at a time, so a long stretch needs memory only for the
+        way back: two small numbers for each atom and kind.
+        """
+        places, digits, classes = _atoms(text)
+        size, kinds = len(classes), len(KINDS) + 1
+        best = np.full((size + 1, kinds), -np.inf)
         best[0, 0] = 0
-        back: list[list[tuple[int, int]]] = [[(0, 0)] * (len(KINDS) + 1) for _ in range(lattice.size + 1)]
-        for end in range(1, lattice.size + 1):
-            segments = lattice.ending[end]
-            total = best[lattice.starts[segments]][:, :, None] + self.steps
-            before = total.argmax(1)
-            total = total.max(1) + scores[segments]
-            total[:, 1:] -= MARGIN
+        lengths, before = np.zeros((size + 1, kinds), np.int8), np.zeros((size + 1, kinds), np.int8)
+        known: dict[tuple, np.ndarray] = {}
+        columns = np.arange(kinds)
+        for end in range(1, size + 1):
+            starts, scores = [], []
+            for start in _starts(classes, end):
+                key = _feature_key(text[places[start]:places[end]], digits[end] - digits[start], classes, start, end)
+                if key not in known:
+                    if len(known) >= MOST_KNOWN:
+                        known.clear()
+                    known[key] = self.weights[[self.features.get(name, -1) for name in _feature_names(*key)]].sum(axis=0)
+                    known[key][1:] -= MARGIN
+                    if end > start + 1:
+                        known[key][0] = -np.inf
+                starts.append(start)
+                scores.append(known[key])
+            total = best[starts][:, :, None] + self.steps
+            came = total.argmax(1)
+            total = total.max(1) + np.array(scores)
             winner = total.argmax(0)
-            for kind, row in enumerate(winner.tolist()):
-                best[end, kind] = total[row, kind]
-                back[end][kind] = (int(lattice.starts[segments[row]]), int(before[row, kind]))
-        spans, at, kind = [], lattice.size, int(best[lattice.size].argmax())
+            best[end] = total[winner, columns]
+            lengths[end] = end - np.array(starts)[winner]
+            before[end] = came[winner, columns]
+        spans: list[Span] = []
+        at, kind = size, int(best[size].argmax())
         while at:
-            start, before_kind = back[at][kind]
+            start, kind_before = at - int(lengths[at, kind]), int(before[at, kind])
             if kind:
-                spans.append((KINDS[kind - 1], lattice.places[start], lattice.places[at]))
-            at, kind = start, before_kind
+                spans.append((KINDS[kind - 1], places[start], places[at]))
+            at, kind = start, kind_before
         return spans[::-1]
 
 
@@ -162,37 +180,54 @@ class _Lattice:
         return scores
 
 
-def _lattice(text: str, features: dict[str, int], grow: bool = False) -> _Lattice:
-    atoms = _ATOM.findall(text)
-    places = [0]
-    for atom in atoms:
+def _atoms(text: str) -> tuple[list[int], list[int], str]:
+    """Start of each atom and the end of the last; digits before each of these places; a class letter for each atom."""
+    places, digits, classes = [0], [0], []
+    for atom in _ATOM.findall(text):
         places.append(places[-1] + len(atom))
-    classes = ["9" if a[0].isdigit() else "a" if a[0].isalpha() else a for a in atoms]
-    segments, plain, ending = [], [], [[] for _ in range(len(places))]
-    for start in range(len(atoms)):
-        for end in range(start + 1, min(start + MOST_ATOMS, len(atoms)) + 1):
-            entity = classes[start] in ("9", "a", "+", "(") and classes[end - 1] in ("9", "a") and any(
-                c in "9@" for c in classes[start:end])
-            if end > start + 1 and not entity:
-                continue
-            names = _span_features(text[places[start]:places[end]], classes, start, end)
-            if grow:
-                numbers = [features.setdefault(name, len(features)) for name in names]
-            else:
-                numbers = [features.get(name, -1) for name in names]
-            ending[end].append(len(segments))
-            segments.append((start, end, numbers))
-            plain.append(end == start + 1)
-    return _Lattice(places, np.array([s[0] for s in segments]), np.array([s[1] for s in segments]),
-                    np.array([s[2] for s in segments]), np.array(plain), [np.array(x, int) for x in ending])
-
-
-def _span_features(span: str, classes: list[str], start: int, end: int) -> list[str]:
-    digits = sum(map(str.isdigit, span))
-    shape = "".join(classes[start:end])
-    left, right = classes[start - 1] if start else " ", classes[end] if end < len(classes) else " "
-    return [f"shape {shape}", f"digits {min(digits, 20)}", f"atoms {end - start}", f"left {left}", f"right {right}",
-            f"first {shape[0]}", f"last {shape[-1]}", f"checksum {_is_card(span)}", f"address {_is_ip(span)}",
+        classes.append("9" if atom[0].isdigit() else "a" if atom[0].isalpha() else atom)
+        digits.append(digits[-1] + sum(map(str.isdigit, atom)))
+    return places, digits, "".join(classes)
+
+
+def _starts(classes: str, end: int) -> list[int]:
+    """First atoms of the segments before `end`: single atoms, and runs that could be personal data."""
+    starts, marked = [end - 1], classes[end - 1] in "9@"
+    if classes[end - 1] in "9a":
+        for start in range(end - 2, max(end - MOST_ATOMS, 0) - 1, -1):
+            marked = marked or classes[start] in "9@"
+            if marked and classes[start] in "9a+(":
+                starts.append(start)
+    return starts[::-1]
+
+
+def _lattice(text: str, features: dict[str, int]) -> _Lattice:
+    """All segments of a short stretch; new features get the next numbers."""
+    places, digits, classes = _atoms(text)
+    segments = []
+    for end in range(1, len(places)):
+        for start in _starts(classes, end):
+            key = _feature_key(text[places[start]:places[end]], digits[end] - digits[start], classes, start, end)
+            segments.append((start, end, [features.setdefault(name, len(features)) for name in _feature_names(*key)]))
+    segments.sort(key=lambda s: s[:2])
+    ending = [[] for _ in places]
+    for number, (_, end, _) in enumerate(segments):
+        ending[end].append(number)
+    starts, ends = np.array([s[0] for s in segments]), np.array([s[1] for s in segments])
+    return _Lattice(places, starts, ends, np.array([s[2] for s in segments]), ends == starts + 1,
+                    [np.array(x, int) for x in ending])
+
+
+def _feature_key(span: str, digits: int, classes: str, start: int, end: int) -> tuple:
+    """What the features of a segment depend on; segments with equal keys have equal scores."""
+    shape = classes[start:end]
+    return (shape, end - start, min(digits, 20), classes[start - 1] if start else " ", classes[end] if end < len(classes) else " ",
+            12 < digits < 20 and _is_card(span), shape == "9.9.9.9" and _is_ip(span))
+
+
+def _feature_names(shape: str, atoms: int, digits: int, left: str, right: str, card: bool, address: bool) -> list[str]:
+    return [f"shape {shape}", f"digits {digits}", f"atoms {atoms}", f"left {left}", f"right {right}",
+            f"first {shape[0]}", f"last {shape[-1]}", f"checksum {card}", f"address {address}",
             f"host {'@' in shape and '.' in shape[shape.find('@'):]}", f"plus {shape[0] == '+'} {8 < digits < 16}"]
 
 
@@ -219,7 +254,7 @@ def fit_span_model(documents: DataFrame) -> SpanModel:
 def train_spans(examples: list[tuple[str, list[Span]]]) -> SpanModel:
     """Maximum likelihood by stochastic gradient steps; forward and backward sums over all segmentations."""
     features: dict[str, int] = {}
-    lattices = [(_lattice(text, features, grow=True), spans) for text, spans in examples]
+    lattices = [(_lattice(text, features), spans) for text, spans in examples]
     weights = np.zeros((len(features) + 1, len(KINDS) + 1))
     steps = np.zeros((len(KINDS) + 1, len(KINDS) + 1))
     sizes, step_sizes = np.full_like(weights, 1e-2), np.full_like(steps, 1e-2)

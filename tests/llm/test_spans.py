@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from lienlens.llm import personal_data, secret_scan
@@ -65,6 +66,29 @@ def test_model_adds_what_patterns_miss_and_leaves_numbers_alone(spark):
     assert empty.best_spans("1 2") == []
 
 
+def test_best_spans_beat_all_other_segmentations():
+    pick = random.Random(3)
+    personal = ["a", "@", ".", "-", "+", "1", "23", " 4", "(", ") 5", "4111111111111111"]
+    texts = ["".join(pick.choices(personal, k=pick.randint(1, 7))) for _ in range(60)]
+    model = personal_data.train_spans([(x, personal_data.pattern_spans(x)) for x in texts])
+    model.weights = np.random.default_rng(3).normal(size=model.weights.shape) * 2  # any weights will do
+    for text in texts:
+        lattice = personal_data._lattice(text, dict(model.features))
+        scores = lattice.scores(model.weights) - personal_data.MARGIN * (np.arange(5) > 0)
+
+        def paths(at, before):
+            if at == lattice.size:
+                yield 0.0, []
+            for segment in np.flatnonzero(lattice.starts == at):
+                end = int(lattice.ends[segment])
+                for kind in np.flatnonzero(np.isfinite(scores[segment])).tolist():
+                    span = [(personal_data.KINDS[kind - 1], lattice.places[at], lattice.places[end])] if kind else []
+                    for total, rest in paths(end, kind):
+                        yield total + scores[segment, kind] + model.steps[before, kind], span + rest
+
+        assert model.best_spans(text) == max(paths(0, 0))[1], text
+
+
 def test_automaton_tells_formats_apart():
     pick = random.Random(2)
     keys = ["k-" + "".join(pick.choices("0123456789abcdef", k=24)) for _ in range(200)]
