@@ -69,7 +69,8 @@ def test_model_adds_what_patterns_miss_and_leaves_numbers_alone(spark):
 def test_best_spans_beat_all_other_segmentations():
     pick = random.Random(3)
     personal = ["a", "@", ".", "-", "+", "1", "23", " 4", "(", ") 5", "4111111111111111"]
-    texts = ["".join(pick.choices(personal, k=pick.randint(1, 7))) for _ in range(60)]
+    texts = ["".join(pick.choices(personal, k=pick.randint(1, 5))) for _ in range(90)]
+    texts = [x for x in texts if len(personal_data._atoms(x)[2]) <= 5]  # each atom more makes five times as many
     model = personal_data.train_spans([(x, personal_data.pattern_spans(x)) for x in texts])
     model.weights = np.random.default_rng(3).normal(size=model.weights.shape) * 2  # any weights will do
     for text in texts:
