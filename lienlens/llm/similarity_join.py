@@ -129,7 +129,12 @@ def _rarest_places(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that reach the similarity, by partial overlaps counted per part and summed."""
+    """The pairs that reach the similarity, by partial overlaps counted per part and summed.
+
+    Later rounds have few candidates, so only the sets that a pair names are moved to it.
+    """
+    pairs = written(pairs)
+    sets = with_ids(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     left = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), "part", F.col("tokens").alias("in_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "part", F.col("tokens").alias("in_b"))
     overlap = (pairs.join(left, "a").join(right, ["b", "part"]).groupBy("a", "b", "n_a", "n_b")

@@ -62,3 +62,12 @@ def test_components_of_a_chain_and_an_empty_table(spark):
     found = dict(map(tuple, connected_components(links).collect()))
     assert found == {**{k: 0 for k in range(31)}, 40: 40, 50: 40}
     assert connected_components(links.limit(0)).collect() == []
+
+
+def test_only_sets_named_by_a_pair_are_moved(spark):
+    sets = spark.createDataFrame([(k, 5, 0, [1, 2, 3, 4, 5 + k // 3]) for k in range(9)],
+                                 "doc_id long, n int, part int, tokens array<long>")
+    pairs = spark.createDataFrame([(0, 1), (2, 3)], "a long, b long")
+    links = similarity_join._similar_pairs(pairs, sets, 80)
+    assert "LeftSemi" in links._jdf.queryExecution().executedPlan().toString()
+    assert links.collect() == [(0, 1)]
